@@ -33,6 +33,17 @@ def round_half_up(c: str | Column, scale: int, precision: int = 18) -> Column:
     return F.round(col(c), scale).cast(T.DecimalType(precision, scale))
 
 
+def exact_mean(c: str | Column, scale: int = 6, precision: int = 28) -> Column:
+    """Mean of non-NULL values rounded half away from zero to ``scale``.
+
+    ``avg`` on a decimal keeps only four more digits than its input, which
+    is too few to round correctly to six; sum over count keeps them all.
+    NULL when there are no values.
+    """
+    n = F.count(col(c))
+    return F.when(n > 0, round_half_up(F.sum(col(c)) / n, scale, precision))
+
+
 def utc_date(ts: str | Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     m = F.unix_micros(col(ts))
