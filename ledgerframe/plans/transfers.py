@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 
 from ledgerframe.functions.scalars import MICROS_PER_HOUR, dec, utc_date
 from ledgerframe.operators.relational import assign_ids, prefix_sum
+from ledgerframe.plans import fx
 from ledgerframe.plans.fx import (
     ALLOWED_CURRENCIES, BASE_CURRENCY, rate_segments, requests_with_accounts,
     with_request_amounts, with_request_rates)
@@ -164,6 +165,42 @@ def check_transfer_limits(requests: DataFrame, accounts: DataFrame, holders: Dat
                         code.alias("error_code"), msg.alias("error_message"))
 
 
+CHECK_TRANSFER_LIMITS_SQL = f"""
+WITH rates AS ({fx.RESOLVE_REQUEST_RATES_SQL}),
+v AS ({VALIDATE_TRANSFERS_SQL}),
+r AS (SELECT DISTINCT * FROM transfer_requests),
+x AS (
+  SELECT r.seq, r.requested_at, r.amount, r.currency, fa.currency AS fcur, ta.currency AS tcur,
+         fa.holder_id, fa.balance, h.daily_limit_kzt, rates.rate_from, rates.rate_to, rates.rate_kzt,
+         round(r.amount * rates.rate_from, 2) AS amount_from, round(r.amount * rates.rate_kzt, 2) AS amount_kzt
+  FROM r JOIN v ON v.seq = r.seq AND v.error_code IS NULL
+  JOIN rates ON rates.seq = r.seq
+  LEFT JOIN accounts fa ON fa.account_number = r.from_account_number
+  LEFT JOIN accounts ta ON ta.account_number = r.to_account_number
+  LEFT JOIN holders h ON h.holder_id = fa.holder_id),
+lg AS (SELECT DISTINCT l.txn_id, l.amount_kzt, l.created_at, a.holder_id
+       FROM ledger l JOIN accounts a ON a.account_id = l.from_account_id WHERE l.status = 'completed'),
+s AS (
+  SELECT x.*, coalesce((SELECT sum(lg.amount_kzt) FROM lg WHERE lg.holder_id = x.holder_id
+      AND lg.created_at::DATE = x.requested_at::DATE AND lg.created_at <= x.requested_at), 0) AS spend
+  FROM x)
+SELECT seq, spend AS today_spend_kzt, amount_kzt,
+  CASE WHEN rate_from IS NULL OR rate_to IS NULL OR rate_kzt IS NULL THEN 'P0100'
+       WHEN spend + amount_kzt > daily_limit_kzt THEN 'P0005'
+       WHEN balance < amount_from THEN 'P0006'
+       WHEN amount = 0 OR amount_kzt = 0 THEN '23514' END AS error_code,
+  CASE WHEN rate_from IS NULL THEN 'FX rate not found for ' || coalesce(currency, '<NULL>') || ' -> '
+                                   || coalesce(fcur, '<NULL>')
+       WHEN rate_to IS NULL THEN 'FX rate not found for ' || coalesce(currency, '<NULL>') || ' -> '
+                                 || coalesce(tcur, '<NULL>')
+       WHEN rate_kzt IS NULL THEN 'FX rate not found for ' || coalesce(currency, '<NULL>') || ' -> KZT'
+       WHEN spend + amount_kzt > daily_limit_kzt THEN 'daily_limit_exceeded'
+       WHEN balance < amount_from THEN 'insufficient_funds'
+       WHEN amount = 0 OR amount_kzt = 0 THEN 'check_violation' END AS error_message
+FROM s
+"""
+
+
 # --------------------------------------------------------------------------
 # Ordered settlement
 # --------------------------------------------------------------------------

@@ -71,3 +71,9 @@ def test_settlement_equals_serial_loop(spark, request, which, block):
     assert len(ids) == len(set(ids))
     last = t["ledger"].agg(F.max("txn_id")).first()[0]
     assert sorted(ids) == list(range(last + 1, last + 1 + len(ids)))
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_limits_match_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_matches_sql(tr.run_check_transfer_limits(spark, d), d, tr.CHECK_TRANSFER_LIMITS_SQL)
