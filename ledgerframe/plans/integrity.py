@@ -145,26 +145,29 @@ NOT_NULL_VIOLATIONS_SQL = " UNION ".join(
     for t, cols in REQUIRED.items())
 
 _CUR = "('KZT', 'USD', 'EUR', 'RUB')"
-CHECK_RULE_VIOLATIONS_SQL = " UNION ".join([
-    _rules_sql("holders", "holder_id", [
+# The CHECK rules as DuckDB conditions that are TRUE for a violating row.
+CHECK_SQL_CONDITIONS = {
+    "holders": [
         ("iin_format", "NOT regexp_full_match(iin, '[0-9]{12}')"),
         ("status_allowed", "status NOT IN ('active', 'blocked', 'frozen')"),
-        ("limit_nonnegative", "NOT daily_limit_kzt >= 0")]),
-    _rules_sql("accounts", "account_id", [
-        ("currency_allowed", f"currency NOT IN {_CUR}"), ("balance_nonnegative", "NOT balance >= 0")]),
-    _rules_sql("fx_rates", "rate_id", [
+        ("limit_nonnegative", "NOT daily_limit_kzt >= 0")],
+    "accounts": [
+        ("currency_allowed", f"currency NOT IN {_CUR}"), ("balance_nonnegative", "NOT balance >= 0")],
+    "fx_rates": [
         ("from_allowed", f"from_currency NOT IN {_CUR}"), ("to_allowed", f"to_currency NOT IN {_CUR}"),
-        ("rate_positive", "NOT rate > 0"), ("window_valid", "NOT valid_to > valid_from")]),
-    _rules_sql("ledger", "txn_id", [
+        ("rate_positive", "NOT rate > 0"), ("window_valid", "NOT valid_to > valid_from")],
+    "ledger": [
         ("amount_positive", "NOT amount > 0"), ("currency_allowed", f"currency NOT IN {_CUR}"),
         ("amount_kzt_positive", "NOT amount_kzt > 0"),
         ("type_allowed", "type NOT IN ('transfer', 'deposit', 'withdrawal', 'salary')"),
-        ("status_allowed", "status NOT IN ('pending', 'completed', 'failed', 'reversed')")]),
-    _rules_sql("audit_log", "log_id", [
+        ("status_allowed", "status NOT IN ('pending', 'completed', 'failed', 'reversed')")],
+    "audit_log": [
         ("action_allowed", "action NOT IN ('INSERT', 'UPDATE', 'DELETE')"),
         ("old_values_json", "NOT json_valid(old_values)"),
-        ("new_values_json", "NOT json_valid(new_values)")]),
-])
+        ("new_values_json", "NOT json_valid(new_values)")],
+}
+CHECK_RULE_VIOLATIONS_SQL = " UNION ".join(
+    _rules_sql(t, key_of(t), conds) for t, conds in CHECK_SQL_CONDITIONS.items())
 
 TYPE_FIT_VIOLATIONS_SQL = " UNION ".join(
     f"SELECT '{t}' AS table_name, CAST({key_of(t)} AS VARCHAR) AS row_key, '{c}' AS column_name, "
