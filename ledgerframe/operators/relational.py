@@ -67,21 +67,27 @@ def global_rank(df: DataFrame, value: str, out: str = "rank", descending: bool =
     return df.join(ranks, df[value].eqNullSafe(ranks[value]), "left").drop(ranks[value])
 
 
-def assign_ids(df: DataFrame, order: str, last_id: Column | int, out: str, buckets: int = 64) -> DataFrame:
+def assign_ids(df: DataFrame, order: str | Sequence[str], last_id: Column | int, out: str,
+               buckets: int = 64) -> DataFrame:
     """Add ``out`` = last_id + 1-based position of the row in ``order``.
 
-    ``order`` must be a unique, non-NULL numeric column.  Ids are dense and
-    do not depend on partitioning (unlike ``monotonically_increasing_id``).
+    ``order`` is one column or a list of columns that together are unique
+    and non-NULL; the first must be numeric.  Buckets are cut on the first
+    column, so rows sharing its value stay in one bucket (keep that group
+    bounded, e.g. the items of one batch).  Ids are dense and do not depend
+    on partitioning (unlike ``monotonically_increasing_id``).
     """
+    cols = [order] if isinstance(order, str) else list(order)
+    lead = cols[0]
     start = F.lit(last_id) if isinstance(last_id, int) else last_id
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(F.col(order).cast("double"), probs, 10000).alias("_bounds"))
+    bounds = df.agg(F.percentile_approx(F.col(lead).cast("double"), probs, 10000).alias("_bounds"))
     b = df.crossJoin(F.broadcast(bounds)).withColumn(
-        "_bucket", _bucket_of(F.col(order).cast("double"), F.col("_bounds"))).drop("_bounds")
+        "_bucket", _bucket_of(F.col(lead).cast("double"), F.col("_bounds"))).drop("_bounds")
     per_bucket = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bn"))
     before = per_bucket.withColumn("_before", F.coalesce(F.sum("_bn").over(
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    pos = F.row_number().over(Window.partitionBy("_bucket").orderBy(order))
+    pos = F.row_number().over(Window.partitionBy("_bucket").orderBy(*cols))
     return (b.join(F.broadcast(before.select("_bucket", "_before")), "_bucket")
             .withColumn(out, (start + F.col("_before") + pos).cast("long"))
             .drop("_bucket", "_before"))

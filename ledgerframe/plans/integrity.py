@@ -17,6 +17,7 @@ from ledgerframe.operators.constraints import (
     broken_rules, check, key_violations, not_null, orphans, repeated_values, rule_violations,
     too_long, union_all)
 from ledgerframe.plans.fx import ALLOWED_CURRENCIES
+from ledgerframe.session import checkpointed
 from ledgerframe.sources.sinks import write_outputs
 from ledgerframe.sources.tables import LEDGER_TABLES, SCHEMAS, WORKFORCE_TABLES, read_table
 
@@ -311,7 +312,7 @@ def write_enforced(spark: SparkSession, accounts: DataFrame, holders: DataFrame,
 
     In raise mode the job fails, writing nothing, if any row breaks a rule.
     """
-    marked = account_rule_marks(accounts, holders).checkpoint()
+    marked = checkpointed(account_rule_marks(accounts, holders))
     if raise_on_quarantine:
         bad = marked.where("quarantined").limit(5).collect()
         if bad:

@@ -39,7 +39,7 @@ from ledgerframe.plans import fx
 from ledgerframe.plans.fx import (
     ALLOWED_CURRENCIES, BASE_CURRENCY, rate_segments, requests_with_accounts,
     with_request_amounts, with_request_rates)
-from ledgerframe.session import work_dir
+from ledgerframe.session import checkpointed, work_dir
 from ledgerframe.sources.tables import completed_ledger, read_table
 
 MONEY = T.DecimalType(18, 2)
@@ -305,24 +305,24 @@ def settle_transfers(requests: DataFrame, accounts: DataFrame, holders: DataFram
     return an unsettled result.
     """
     r = stateless_checks(requests, accounts, holders, fx_rates).withColumn("day", utc_date("requested_at"))
-    r = r.checkpoint()
+    r = checkpointed(r)
     failed_now = r.where(F.col("error_code").isNotNull())
     cands = ledger_spend_before(r.where(F.col("error_code").isNull()), ledger, accounts)
-    cands = cands.select("seq", "from_account_id", "to_account_id", "from_holder_id", "day", "amount",
+    cands = checkpointed(cands.select("seq", "from_account_id", "to_account_id", "from_holder_id", "day", "amount",
                          "amount_from", "amount_to", "amount_kzt", "daily_limit_kzt", "ledger_spend",
-                         F.lit(False).alias("prev_accepted")).checkpoint()
+                         F.lit(False).alias("prev_accepted")))
     opening_all = accounts.select(F.col("account_id").alias("from_account_id"),
                                   F.col("balance").alias("opening"))
     decided = None
     for _ in range(max_rounds):
         walked = _round(cands, opening_all, seq_block)
-        decided = walked.checkpoint()
+        decided = checkpointed(walked)
         nxt = cands.drop("prev_accepted").join(
             decided.select("seq", F.col("accepted").alias("prev_accepted")), "seq")
         changed = (cands.select("seq", F.col("prev_accepted").alias("_old"))
                    .join(decided.select("seq", "accepted"), "seq")
                    .where(F.col("_old") != F.col("accepted")).limit(1).count())
-        cands = nxt.checkpoint()
+        cands = checkpointed(nxt)
         if changed == 0:
             break
     else:
@@ -412,8 +412,8 @@ def run_transfer_settlement(spark: SparkSession, data_dir: str, out_dir: str | N
         return out
     t = {n: read_table(spark, data_dir, n)
          for n in ("transfer_requests", "accounts", "holders", "ledger", "fx_rates")}
-    outcomes = process_transfers(t["transfer_requests"], t["accounts"], t["holders"], t["ledger"],
-                                 t["fx_rates"]).checkpoint()
+    outcomes = checkpointed(process_transfers(t["transfer_requests"], t["accounts"], t["holders"], t["ledger"],
+                                 t["fx_rates"]))
     settled_balances(t["accounts"], outcomes).write.mode("overwrite").parquet(os.path.join(out, "accounts"))
     posted_ledger_rows(outcomes).write.mode("overwrite").parquet(os.path.join(out, "ledger_posted"))
     transfer_audit_rows(outcomes).write.mode("overwrite").parquet(os.path.join(out, "audit_rows"))

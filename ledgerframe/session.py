@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "ledgerframe",
@@ -63,3 +63,13 @@ def work_dir(spark: SparkSession, job: str) -> str:
     base = checkpoint_dir(spark)
     path = os.path.join(base.rstrip("/"), "ledgerframe-out", job, uuid.uuid4().hex)
     return path
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared folder, setting it up if needed.
+
+    A reliable checkpoint survives lost executors and cuts the lineage of
+    iterative jobs; a local checkpoint would do neither.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
