@@ -289,7 +289,7 @@ def _round(cands: DataFrame, opening: DataFrame, seq_block: int) -> DataFrame:
 
 def settle_transfers(requests: DataFrame, accounts: DataFrame, holders: DataFrame,
                      ledger: DataFrame, fx_rates: DataFrame, seq_block: int = SEQ_BLOCK,
-                     max_rounds: int = 50) -> DataFrame:
+                     max_rounds: int = 50, prior_spend: DataFrame | None = None) -> DataFrame:
     """Outcome of every request as if processed one at a time in seq order.
 
     Requests failing steps 1-6 are decided at once.  The others are split
@@ -303,11 +303,19 @@ def settle_transfers(requests: DataFrame, accounts: DataFrame, holders: DataFram
     changes nothing is the serial answer.  Rounds are checkpointed; if
     ``max_rounds`` pass without a fixed point the job raises rather than
     return an unsettled result.
+
+    ``accounts`` gives the opening balances.  ``prior_spend`` (from_holder_id,
+    day, prior_spend) adds the KZT spend of requests settled before these
+    ones, so a stream can settle request by request on top of earlier state.
     """
     r = stateless_checks(requests, accounts, holders, fx_rates).withColumn("day", utc_date("requested_at"))
     r = checkpointed(r)
     failed_now = r.where(F.col("error_code").isNotNull())
     cands = ledger_spend_before(r.where(F.col("error_code").isNull()), ledger, accounts)
+    if prior_spend is not None:
+        cands = (cands.join(prior_spend, ["from_holder_id", "day"], "left")
+                 .withColumn("ledger_spend", (F.col("ledger_spend") + F.coalesce("prior_spend", dec("0", 28, 2)))
+                             .cast(SPEND)).drop("prior_spend"))
     cands = checkpointed(cands.select("seq", "from_account_id", "to_account_id", "from_holder_id", "day", "amount",
                          "amount_from", "amount_to", "amount_kzt", "daily_limit_kzt", "ledger_spend",
                          F.lit(False).alias("prev_accepted")))
@@ -343,14 +351,17 @@ def _outcome_columns(settled: DataFrame, last_txn_id: Column) -> DataFrame:
 
 
 def process_transfers(requests: DataFrame, accounts: DataFrame, holders: DataFrame,
-                      ledger: DataFrame, fx_rates: DataFrame, seq_block: int = SEQ_BLOCK) -> DataFrame:
+                      ledger: DataFrame, fx_rates: DataFrame, seq_block: int = SEQ_BLOCK,
+                      prior_spend: DataFrame | None = None, last_txn_id: DataFrame | None = None) -> DataFrame:
     """Settled outcome rows with new txn ids for accepted requests.
 
     The result keeps the request and amount columns needed to post the
     ledger rows, balances and audit records.
     """
-    settled = settle_transfers(requests, accounts, holders, ledger, fx_rates, seq_block)
-    last = ledger.agg(F.coalesce(F.max("txn_id"), F.lit(0)).alias("_last"))
+    settled = settle_transfers(requests, accounts, holders, ledger, fx_rates, seq_block,
+                               prior_spend=prior_spend)
+    last = last_txn_id if last_txn_id is not None else ledger.agg(
+        F.coalesce(F.max("txn_id"), F.lit(0)).alias("_last"))
     settled = settled.crossJoin(F.broadcast(last))
     return _outcome_columns(settled, F.col("_last")).drop("_last")
 
