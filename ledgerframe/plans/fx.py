@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from ledgerframe.functions.scalars import dec, round_half_up
 from ledgerframe.operators.asof import asof_lookup, by_day, winner_segments
+from ledgerframe.session import checkpointed
 from ledgerframe.sources.tables import read_table
 
 BASE_CURRENCY = "KZT"
@@ -51,14 +52,20 @@ def inverse_rates(fx_rates: DataFrame) -> DataFrame:
 
 
 def rate_segments(fx_rates: DataFrame) -> DataFrame:
-    """Winner segments of all quotes (originals and reciprocals), by UTC day."""
+    """Winner segments of all quotes (originals and reciprocals), by UTC day.
+
+    The result is stored once and read back: a conversion looks rates up
+    several times (direct quote, both cross legs, for each target), and
+    without the stored copy every lookup would rebuild the segments.  The
+    quote table has a fixed size, so the stored copy does too.
+    """
     quotes = inverse_rates(fx_rates)
     segs = winner_segments(
         quotes, ["from_currency", "to_currency"], "valid_from", "valid_to",
         priority=[F.col("r.valid_from").desc(), F.col("r.source_rate_id").desc(),
                   F.col("r.is_inverse").asc()],
         payload=["rate"])
-    return by_day(segs)
+    return checkpointed(by_day(segs))
 
 
 def with_rate(df: DataFrame, segments: DataFrame, src: Column, dst: Column, ts: Column,

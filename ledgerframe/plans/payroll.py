@@ -22,6 +22,7 @@ that changes nothing is the serial answer.
 
 from __future__ import annotations
 
+import decimal
 import os
 
 import pandas as pd
@@ -278,25 +279,30 @@ def resolve_payroll_items(payroll_requests: DataFrame, holders: DataFrame, accou
 _WALK_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("accepted", T.BooleanType())])
 
 
-def _walk_unit(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Decide one unit's batches in seq order.
+def _walk_sorted(batches):
+    """Decide batches unit by unit, in seq order.
 
-    ``bal_prev`` is the company balance before the batch under the previous
-    round's decisions; this unit's own previous effects are replaced by the
-    fresh ones as the walk goes.
+    Rows arrive sorted by (company account, blk, seq) within a partition and
+    only the current unit's running effect is kept.  ``bal_prev`` is the
+    company balance before the batch under the previous round's decisions;
+    this unit's own previous effects are replaced by the fresh ones.
     """
-    pdf = pdf.sort_values("seq", kind="stable")
-    zero = pdf["batch_total"].iloc[0] * 0 if len(pdf) else 0
+    key = None
+    zero = decimal.Decimal(0)
     old = new = zero
-    out = []
-    for row in pdf.itertuples(index=False):
-        ok = bool(row.bal_prev - old + new >= row.batch_total)
-        if row.prev_accepted:
-            old = old + row.self_effect
-        if ok:
-            new = new + row.self_effect
-        out.append(ok)
-    return pd.DataFrame({"seq": pdf["seq"].values, "accepted": out})
+    for pdf in batches:
+        out = []
+        for row in pdf.itertuples(index=False):
+            k = (row.company_account_id, row.blk)
+            if k != key:
+                key, old, new = k, zero, zero
+            ok = bool(row.bal_prev - old + new >= row.batch_total)
+            if row.prev_accepted:
+                old = old + row.self_effect
+            if ok:
+                new = new + row.self_effect
+            out.append(ok)
+        yield pd.DataFrame({"seq": pdf["seq"].values, "accepted": out})
 
 
 def _effects(cands: DataFrame, paid: DataFrame) -> DataFrame:
@@ -342,13 +348,15 @@ def settle_payroll(payroll_requests: DataFrame, holders: DataFrame, accounts: Da
         state = (cands.join(moved, F.col("seq") == F.col("_ms"))
                  .withColumn("bal_prev", (F.coalesce("opening", dec("0")) + F.col("moved")).cast(TOTAL)))
         walked = (state.select("seq", "batch_total", "self_effect", "prev_accepted", "bal_prev",
-                               "company_account_id", bucket.alias("_blk"))
-                  .groupBy("company_account_id", "_blk").applyInPandas(_walk_unit, _WALK_SCHEMA))
-        decided = checkpointed(walked)
-        changed = (cands.select("seq", "prev_accepted").join(decided, "seq")
-                   .where(F.col("prev_accepted") != F.col("accepted")).limit(1).count())
-        cands = checkpointed(cands.drop("prev_accepted").join(
-            decided.select("seq", F.col("accepted").alias("prev_accepted")), "seq"))
+                               "company_account_id", bucket.alias("blk"))
+                  .repartition("company_account_id", "blk")
+                  .sortWithinPartitions("company_account_id", "blk", "seq")
+                  .mapInPandas(_walk_sorted, _WALK_SCHEMA))
+        nxt = checkpointed(cands.join(walked, "seq").withColumn(
+            "_changed", F.col("prev_accepted") != F.col("accepted")))
+        decided = nxt.select("seq", "accepted")
+        changed = nxt.where("_changed").limit(1).count()
+        cands = nxt.drop("prev_accepted", "_changed").withColumnRenamed("accepted", "prev_accepted")
         if changed == 0:
             break
     else:

@@ -26,6 +26,7 @@ fixed point of parallel rounds (see its docstring).
 
 from __future__ import annotations
 
+import decimal
 import os
 
 import pandas as pd
@@ -213,45 +214,54 @@ _WALK_SCHEMA = T.StructType([
 ])
 
 
-def _walk_unit(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Decide one unit's requests in seq order.
+def _walk_sorted(batches):
+    """Decide requests unit by unit, in seq order.
 
-    Each row carries the state its request would see from every *other*
-    unit's previous-round decisions plus this unit's previous-round
-    decisions (``bal_prev``, ``spend_prev``).  The walk removes this unit's
-    previous-round effects and applies its fresh decisions instead.
+    Rows arrive sorted by (holder, day, blk, seq) within a partition; the
+    walk keeps the state of the current unit only and starts afresh when
+    the unit changes, so memory is bounded by one unit however large the
+    partition.  Each row carries the state its request would see from the
+    previous round's decisions (``bal_prev``, ``spend_prev``); the walk
+    removes this unit's previous-round effects and applies its fresh
+    decisions instead.
     """
-    pdf = pdf.sort_values("seq", kind="stable")
-    old_delta: dict[int, object] = {}
-    new_delta: dict[int, object] = {}
-    out_acc, out_code, out_msg = [], [], []
-    zero = pdf["amount_kzt"].iloc[0] * 0 if len(pdf) else 0
+    key = None
+    zero = decimal.Decimal(0)
+    old_delta: dict = {}
+    new_delta: dict = {}
     old_spend = new_spend = zero
-    for row in pdf.itertuples(index=False):
-        src, dst = row.from_account_id, row.to_account_id
-        bal = row.bal_prev - old_delta.get(src, zero) + new_delta.get(src, zero)
-        spend = row.ledger_spend + row.spend_prev - old_spend + new_spend
-        if spend + row.amount_kzt > row.daily_limit_kzt:
-            ok, code, msg = False, "P0005", "daily_limit_exceeded"
-        elif bal < row.amount_from:
-            ok, code, msg = False, "P0006", "insufficient_funds"
-        elif row.amount == 0 or row.amount_kzt == 0:
-            ok, code, msg = False, "23514", "check_violation"
-        else:
-            ok, code, msg = True, None, None
-        if row.prev_accepted:
-            old_delta[src] = old_delta.get(src, zero) - row.amount_from
-            old_delta[dst] = old_delta.get(dst, zero) + row.amount_to
-            old_spend = old_spend + row.amount_kzt
-        if ok:
-            new_delta[src] = new_delta.get(src, zero) - row.amount_from
-            new_delta[dst] = new_delta.get(dst, zero) + row.amount_to
-            new_spend = new_spend + row.amount_kzt
-        out_acc.append(ok)
-        out_code.append(code)
-        out_msg.append(msg)
-    return pd.DataFrame({"seq": pdf["seq"].values, "accepted": out_acc,
-                         "error_code": out_code, "error_message": out_msg})
+    for pdf in batches:
+        out_acc, out_code, out_msg = [], [], []
+        for row in pdf.itertuples(index=False):
+            k = (row.from_holder_id, row.day, row.blk)
+            if k != key:
+                key = k
+                old_delta, new_delta = {}, {}
+                old_spend = new_spend = zero
+            src, dst = row.from_account_id, row.to_account_id
+            bal = row.bal_prev - old_delta.get(src, zero) + new_delta.get(src, zero)
+            spend = row.ledger_spend + row.spend_prev - old_spend + new_spend
+            if spend + row.amount_kzt > row.daily_limit_kzt:
+                ok, code, msg = False, "P0005", "daily_limit_exceeded"
+            elif bal < row.amount_from:
+                ok, code, msg = False, "P0006", "insufficient_funds"
+            elif row.amount == 0 or row.amount_kzt == 0:
+                ok, code, msg = False, "23514", "check_violation"
+            else:
+                ok, code, msg = True, None, None
+            if row.prev_accepted:
+                old_delta[src] = old_delta.get(src, zero) - row.amount_from
+                old_delta[dst] = old_delta.get(dst, zero) + row.amount_to
+                old_spend = old_spend + row.amount_kzt
+            if ok:
+                new_delta[src] = new_delta.get(src, zero) - row.amount_from
+                new_delta[dst] = new_delta.get(dst, zero) + row.amount_to
+                new_spend = new_spend + row.amount_kzt
+            out_acc.append(ok)
+            out_code.append(code)
+            out_msg.append(msg)
+        yield pd.DataFrame({"seq": pdf["seq"].values, "accepted": out_acc,
+                            "error_code": out_code, "error_message": out_msg})
 
 
 def _round(cands: DataFrame, opening: DataFrame, seq_block: int) -> DataFrame:
@@ -282,8 +292,10 @@ def _round(cands: DataFrame, opening: DataFrame, seq_block: int) -> DataFrame:
              .withColumn("spend_prev", F.col("spent").cast(SPEND)))
     cols = ["seq", "from_account_id", "to_account_id", "amount", "amount_from", "amount_to",
             "amount_kzt", "daily_limit_kzt", "ledger_spend", "prev_accepted", "bal_prev", "spend_prev"]
-    walked = (state.select(*cols, "from_holder_id", "day", bucket.alias("_blk"))
-              .groupBy("from_holder_id", "day", "_blk").applyInPandas(_walk_unit, _WALK_SCHEMA))
+    unit = ["from_holder_id", "day", "blk"]
+    walked = (state.select(*cols, "from_holder_id", "day", bucket.alias("blk"))
+              .repartition(*unit).sortWithinPartitions(*unit, "seq")
+              .mapInPandas(_walk_sorted, _WALK_SCHEMA))
     return walked
 
 
@@ -294,8 +306,9 @@ def settle_transfers(requests: DataFrame, accounts: DataFrame, holders: DataFram
 
     Requests failing steps 1-6 are decided at once.  The others are split
     into *units* -- (sending holder, UTC date, seq block) -- so no unit
-    grows with the data.  Each round walks every unit in seq order (an
-    Arrow-batched ``applyInPandas``), using the previous round's decisions
+    grows with the data.  Each round walks every unit in seq order (rows
+    sorted by unit and seq inside each partition, walked by an Arrow-batched
+    ``mapInPandas`` that holds one unit's state at a time), using the previous round's decisions
     for requests outside the unit; the state a request sees (balance of its
     account, today's spend of its holder) comes from prefix sums over those
     decisions.  A decision depends only on decisions with a lower seq, so
@@ -324,13 +337,12 @@ def settle_transfers(requests: DataFrame, accounts: DataFrame, holders: DataFram
     decided = None
     for _ in range(max_rounds):
         walked = _round(cands, opening_all, seq_block)
-        decided = checkpointed(walked)
-        nxt = cands.drop("prev_accepted").join(
-            decided.select("seq", F.col("accepted").alias("prev_accepted")), "seq")
-        changed = (cands.select("seq", F.col("prev_accepted").alias("_old"))
-                   .join(decided.select("seq", "accepted"), "seq")
-                   .where(F.col("_old") != F.col("accepted")).limit(1).count())
-        cands = checkpointed(nxt)
+        nxt = checkpointed(cands.join(walked, "seq").withColumn(
+            "_changed", F.col("prev_accepted") != F.col("accepted")))
+        decided = nxt.select("seq", "accepted", "error_code", "error_message")
+        changed = nxt.where("_changed").limit(1).count()
+        cands = nxt.drop("prev_accepted", "_changed", "error_code", "error_message").withColumnRenamed(
+            "accepted", "prev_accepted")
         if changed == 0:
             break
     else:

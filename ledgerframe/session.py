@@ -66,10 +66,15 @@ def work_dir(spark: SparkSession, job: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df.checkpoint()`` into the shared folder, setting it up if needed.
+    """Materialise ``df`` as Parquet in the shared folder and read it back.
 
-    A reliable checkpoint survives lost executors and cuts the lineage of
-    iterative jobs; a local checkpoint would do neither.
+    This cuts the lineage of iterative jobs like ``checkpoint()``, survives
+    lost executors like a reliable checkpoint (unlike a local one), and
+    computes the plan once: an RDD checkpoint of an unpersisted Dataset
+    runs the plan a second time to write it.  The folder is fresh per call
+    and belongs to the shared checkpoint area.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark).rstrip("/"), "ledgerframe-stage", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
