@@ -39,7 +39,7 @@ from ledgerframe.sources.tables import read_table
 
 MONEY = T.DecimalType(18, 2)
 TOTAL = T.DecimalType(28, 2)
-SEQ_BLOCK = 100_000
+SEQ_BLOCK = 10_000_000
 
 # Item failure codes and messages, in the order they are checked.
 ITEM_ERRORS = {
@@ -314,7 +314,7 @@ def _effects(cands: DataFrame, paid: DataFrame) -> DataFrame:
 
 
 def settle_payroll(payroll_requests: DataFrame, holders: DataFrame, accounts: DataFrame, fx_rates: DataFrame,
-                   seq_block: int = SEQ_BLOCK, max_rounds: int = 50) -> tuple[DataFrame, DataFrame]:
+                   seq_block: int = SEQ_BLOCK, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
     """Batch outcomes (seq, accepted, error_code, ...) and judged items of
     the stateless-valid batches, as if batches ran one at a time by seq."""
     b, items = batch_items(payroll_requests, accounts, fx_rates)

@@ -45,7 +45,7 @@ from ledgerframe.sources.tables import completed_ledger, read_table
 
 MONEY = T.DecimalType(18, 2)
 SPEND = T.DecimalType(28, 2)
-SEQ_BLOCK = 100_000
+SEQ_BLOCK = 10_000_000
 
 
 def _rate_message(a: Column, b: Column) -> Column:
@@ -217,10 +217,10 @@ _WALK_SCHEMA = T.StructType([
 def _walk_sorted(batches):
     """Decide requests unit by unit, in seq order.
 
-    Rows arrive sorted by (holder, day, blk, seq) within a partition; the
-    walk keeps the state of the current unit only and starts afresh when
-    the unit changes, so memory is bounded by one unit however large the
-    partition.  Each row carries the state its request would see from the
+    Rows arrive sorted by (holder, blk, seq) within a partition; the
+    walk keeps only the current unit's sums per account and per day and
+    starts afresh when the unit changes, so memory does not grow with the
+    number of rows in a partition.  Each row carries the state its request would see from the
     previous round's decisions (``bal_prev``, ``spend_prev``); the walk
     removes this unit's previous-round effects and applies its fresh
     decisions instead.
@@ -229,18 +229,18 @@ def _walk_sorted(batches):
     zero = decimal.Decimal(0)
     old_delta: dict = {}
     new_delta: dict = {}
-    old_spend = new_spend = zero
+    old_spend: dict = {}
+    new_spend: dict = {}
     for pdf in batches:
         out_acc, out_code, out_msg = [], [], []
         for row in pdf.itertuples(index=False):
-            k = (row.from_holder_id, row.day, row.blk)
+            k = (row.from_holder_id, row.blk)
             if k != key:
                 key = k
-                old_delta, new_delta = {}, {}
-                old_spend = new_spend = zero
-            src, dst = row.from_account_id, row.to_account_id
+                old_delta, new_delta, old_spend, new_spend = {}, {}, {}, {}
+            src, dst, day = row.from_account_id, row.to_account_id, row.day
             bal = row.bal_prev - old_delta.get(src, zero) + new_delta.get(src, zero)
-            spend = row.ledger_spend + row.spend_prev - old_spend + new_spend
+            spend = row.ledger_spend + row.spend_prev - old_spend.get(day, zero) + new_spend.get(day, zero)
             if spend + row.amount_kzt > row.daily_limit_kzt:
                 ok, code, msg = False, "P0005", "daily_limit_exceeded"
             elif bal < row.amount_from:
@@ -252,11 +252,11 @@ def _walk_sorted(batches):
             if row.prev_accepted:
                 old_delta[src] = old_delta.get(src, zero) - row.amount_from
                 old_delta[dst] = old_delta.get(dst, zero) + row.amount_to
-                old_spend = old_spend + row.amount_kzt
+                old_spend[day] = old_spend.get(day, zero) + row.amount_kzt
             if ok:
                 new_delta[src] = new_delta.get(src, zero) - row.amount_from
                 new_delta[dst] = new_delta.get(dst, zero) + row.amount_to
-                new_spend = new_spend + row.amount_kzt
+                new_spend[day] = new_spend.get(day, zero) + row.amount_kzt
             out_acc.append(ok)
             out_code.append(code)
             out_msg.append(msg)
@@ -292,7 +292,7 @@ def _round(cands: DataFrame, opening: DataFrame, seq_block: int) -> DataFrame:
              .withColumn("spend_prev", F.col("spent").cast(SPEND)))
     cols = ["seq", "from_account_id", "to_account_id", "amount", "amount_from", "amount_to",
             "amount_kzt", "daily_limit_kzt", "ledger_spend", "prev_accepted", "bal_prev", "spend_prev"]
-    unit = ["from_holder_id", "day", "blk"]
+    unit = ["from_holder_id", "blk"]
     walked = (state.select(*cols, "from_holder_id", "day", bucket.alias("blk"))
               .repartition(*unit).sortWithinPartitions(*unit, "seq")
               .mapInPandas(_walk_sorted, _WALK_SCHEMA))
@@ -301,12 +301,14 @@ def _round(cands: DataFrame, opening: DataFrame, seq_block: int) -> DataFrame:
 
 def settle_transfers(requests: DataFrame, accounts: DataFrame, holders: DataFrame,
                      ledger: DataFrame, fx_rates: DataFrame, seq_block: int = SEQ_BLOCK,
-                     max_rounds: int = 50, prior_spend: DataFrame | None = None) -> DataFrame:
+                     max_rounds: int = 100, prior_spend: DataFrame | None = None) -> DataFrame:
     """Outcome of every request as if processed one at a time in seq order.
 
     Requests failing steps 1-6 are decided at once.  The others are split
-    into *units* -- (sending holder, UTC date, seq block) -- so no unit
-    grows with the data.  Each round walks every unit in seq order (rows
+    into *units* -- (sending holder, seq block): a unit holds every account
+    and every day of one holder, so the chain of balances and daily spends
+    of a busy holder is walked serially in one pass, and only credits
+    between holders need further rounds.  Each round walks every unit in seq order (rows
     sorted by unit and seq inside each partition, walked by an Arrow-batched
     ``mapInPandas`` that holds one unit's state at a time), using the previous round's decisions
     for requests outside the unit; the state a request sees (balance of its

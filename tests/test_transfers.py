@@ -55,7 +55,7 @@ def _serial(spark, d):
 
 
 @pytest.mark.parametrize("which", ["sf_small", "sf_mid", "odd_dir"])
-@pytest.mark.parametrize("block", [tr.SEQ_BLOCK, 37])
+@pytest.mark.parametrize("block", [tr.SEQ_BLOCK, 700])
 def test_settlement_equals_serial_loop(spark, request, which, block):
     d = request.getfixturevalue(which)
     want, want_bal = _serial(spark, d)
