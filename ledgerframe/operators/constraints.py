@@ -85,13 +85,17 @@ def orphans(relation: str, child: DataFrame, child_key: str, ref: str,
             parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose non-NULL ``ref`` has no parent row.
 
-    The parent side is reduced to its distinct keys before the anti join;
-    Spark broadcasts it when it is small and otherwise shuffles both sides
-    on the key.
+    The distinct references are checked first: their aggregation runs
+    partially on every map task, so a reference held by a large share of
+    the child rows (one hot account) costs one row per task, and only the
+    distinct values are shuffled against the parent keys.  The child rows
+    are then matched to the (usually few) missing values; Spark broadcasts
+    that set when its measured size allows and shuffles otherwise.
     """
+    refs = child.where(F.col(ref).isNotNull()).select(F.col(ref).alias("_ref")).distinct()
     keys = parent.select(F.col(parent_key).alias("_pk")).distinct()
-    return (child.where(F.col(ref).isNotNull())
-            .join(keys, F.col(ref) == F.col("_pk"), "left_anti")
+    missing = refs.join(keys, F.col("_ref") == F.col("_pk"), "left_anti")
+    return (child.join(missing, F.col(ref) == F.col("_ref"), "left_semi")
             .select(F.lit(relation).alias("relation"), F.col(child_key).cast("long").alias("child_key"),
                     F.col(ref).cast("long").alias("missing_value"))
             .distinct())
