@@ -281,9 +281,11 @@ def stream_payroll_requests(spark: SparkSession, data_dir: str, out_dir: str | N
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Run salary batches as they arrive, in seq order, on top of the
     balances left by earlier batches (re-settling from the opening state if
-    a batch arrives below the highest settled seq)."""
+    a batch arrives below the highest settled seq).  Each batch appends its
+    salary ledger rows, batch records and audit rows; the last txn and batch
+    ids carry over, so ids stay unique across batches."""
     out = out_dir or work_dir(spark, "stream_payroll_requests")
-    t = {n: read_table(spark, data_dir, n) for n in ("accounts", "holders", "fx_rates")}
+    t = {n: read_table(spark, data_dir, n) for n in ("accounts", "holders", "fx_rates", "ledger")}
     src = table_stream(spark, data_dir, "payroll_requests", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -300,15 +302,33 @@ def stream_payroll_requests(spark: SparkSession, data_dir: str, out_dir: str | N
         top = received.agg(F.max("seq")).first()[0] if received is not None else None
         if prev_acc is not None and (top is None or lo > top):
             todo, accounts = fresh, spark.read.schema(SCHEMAS["accounts"]).parquet(prev_acc)
+            last = spark.read.parquet(_latest_state(spark, out, "last_ids", batch_id))
         else:
             todo = fresh if received is None else received.drop("batch_id").unionByName(fresh)
             accounts = t["accounts"]
+            last = t["ledger"].agg(F.coalesce(F.max("txn_id"), F.lit(0)).alias("_last"),
+                                   F.lit(0).cast("long").alias("_last_batch"))
         outcome, judged = payroll.settle_payroll(todo, t["holders"], accounts, t["fx_rates"])
         payroll.batch_results(outcome, judged).write.mode("overwrite").parquet(os.path.join(path, "results"))
         judged.write.mode("overwrite").parquet(os.path.join(path, "items"))
         res = spark.read.parquet(os.path.join(path, "results"))
         items = spark.read.parquet(os.path.join(path, "items"))
         payroll.settled_balances(accounts, res, items).write.mode("overwrite").parquet(os.path.join(path, "accounts"))
+        payroll.salary_ledger_rows(res, items.crossJoin(F.broadcast(last.select("_last"))), F.col("_last")).drop(
+            "_last").write.mode("overwrite").parquet(os.path.join(path, "ledger_posted"))
+        batches = payroll.batch_summary(res.crossJoin(F.broadcast(last.select("_last_batch"))),
+                                        F.col("_last_batch"))
+        batches.write.mode("overwrite").parquet(os.path.join(path, "salary_batches"))
+        batch_ids = spark.read.parquet(os.path.join(path, "salary_batches"))
+        (payroll.item_failure_audit(res, items).drop("item_pos")
+         .unionByName(payroll.batch_audit(res, batch_ids))
+         .write.mode("overwrite").parquet(os.path.join(path, "audit_rows")))
+        posted = spark.read.parquet(os.path.join(path, "ledger_posted"))
+        (posted.agg(F.max("txn_id").alias("_m")).crossJoin(batch_ids.agg(F.max("batch_id").alias("_b")))
+         .crossJoin(last)
+         .select(F.greatest(F.coalesce("_m", F.lit(0)), "_last").alias("_last"),
+                 F.greatest(F.coalesce("_b", F.lit(0)), "_last_batch").cast("long").alias("_last_batch"))
+         .write.mode("overwrite").parquet(os.path.join(path, "last_ids")))
 
     _run(src, out, None, handle)
     return payroll_stream_state(spark, out)

@@ -64,3 +64,8 @@ def test_payroll_stream(spark, sf_mid, tmp_path, reverse_last):
     got = ls.stream_payroll_requests(spark, feed, str(tmp_path / "out"), max_files_per_trigger=1)
     want = payroll.run_process_payroll(spark, sf_mid)
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+    if not reverse_last:
+        posted = ls._read_batches(spark, str(tmp_path / "out"), "ledger_posted")
+        ids = [r.txn_id for r in posted.select("txn_id").collect()]
+        assert len(ids) == len(set(ids))
+        assert len(ids) == sum(r.successful_count for r in want.collect())
