@@ -41,6 +41,7 @@ from ledgerframe.plans.fx import (
     ALLOWED_CURRENCIES, BASE_CURRENCY, rate_segments, requests_with_accounts,
     with_request_amounts, with_request_rates)
 from ledgerframe.session import checkpointed, work_dir
+from ledgerframe.sources.sinks import path_exists, write_outputs
 from ledgerframe.sources.tables import completed_ledger, read_table
 
 MONEY = T.DecimalType(18, 2)
@@ -428,30 +429,26 @@ def run_transfer_settlement(spark: SparkSession, data_dir: str, out_dir: str | N
     """Settle all transfer requests and write outcomes, the new accounts
     table, the posted ledger rows and the audit rows under ``out_dir``.
 
-    A completed run leaves a ``_COMMITTED`` marker; running again on the
-    same folder returns without posting anything twice.
+    The outcomes are written first and every other output is derived from
+    the stored outcomes; outputs already complete are not written again.
+    A run resumed on the same folder therefore finishes the missing outputs
+    from the same decisions and txn ids, and never posts a seq twice.
     """
     out = out_dir or work_dir(spark, "process_transfers")
-    marker = os.path.join(out, "outcomes", "_SUCCESS")
-    if _exists(spark, marker):
-        return out
     t = {n: read_table(spark, data_dir, n)
          for n in ("transfer_requests", "accounts", "holders", "ledger", "fx_rates")}
-    outcomes = checkpointed(process_transfers(t["transfer_requests"], t["accounts"], t["holders"], t["ledger"],
-                                 t["fx_rates"]))
-    settled_balances(t["accounts"], outcomes).write.mode("overwrite").parquet(os.path.join(out, "accounts"))
-    posted_ledger_rows(outcomes).write.mode("overwrite").parquet(os.path.join(out, "ledger_posted"))
-    transfer_audit_rows(outcomes).write.mode("overwrite").parquet(os.path.join(out, "audit_rows"))
-    outcomes.write.mode("overwrite").parquet(os.path.join(out, "outcomes"))
+    if not path_exists(spark, os.path.join(out, "outcomes", "_SUCCESS")):
+        write_outputs(spark, "process_transfers", {"outcomes": process_transfers(
+            t["transfer_requests"], t["accounts"], t["holders"], t["ledger"], t["fx_rates"])}, out)
+    outcomes = spark.read.parquet(os.path.join(out, "outcomes"))
+    write_outputs(spark, "process_transfers", {
+        "accounts": settled_balances(t["accounts"], outcomes),
+        "ledger_posted": posted_ledger_rows(outcomes),
+        "audit_rows": transfer_audit_rows(outcomes),
+    }, out)
     return out
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def run_validate_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """First failing stateless check of each transfer request."""
     return validate_transfers(*(read_table(spark, data_dir, n)

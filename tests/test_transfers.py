@@ -77,3 +77,15 @@ def test_settlement_equals_serial_loop(spark, request, which, block):
 def test_limits_match_sql(spark, request, which):
     d = request.getfixturevalue(which)
     assert_matches_sql(tr.run_check_transfer_limits(spark, d), d, tr.CHECK_TRANSFER_LIMITS_SQL)
+
+
+def test_settlement_run_resumes_without_reposting(spark, sf_small, tmp_path):
+    out = str(tmp_path / "run")
+    tr.run_transfer_settlement(spark, sf_small, out)
+    tr.run_transfer_settlement(spark, sf_small, out)
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    posted = spark.read.parquet(f"{out}/ledger_posted")
+    audit = spark.read.parquet(f"{out}/audit_rows")
+    ids = [r.txn_id for r in posted.select("txn_id").collect()]
+    assert len(ids) == len(set(ids)) == outcomes.where("status = 'completed'").count()
+    assert audit.count() == outcomes.count() == outcomes.select("seq").distinct().count()
