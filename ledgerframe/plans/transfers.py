@@ -184,7 +184,8 @@ lg AS (SELECT DISTINCT l.txn_id, l.amount_kzt, l.created_at, a.holder_id
        FROM ledger l JOIN accounts a ON a.account_id = l.from_account_id WHERE l.status = 'completed'),
 s AS (
   SELECT x.*, coalesce((SELECT sum(lg.amount_kzt) FROM lg WHERE lg.holder_id = x.holder_id
-      AND lg.created_at::DATE = x.requested_at::DATE AND lg.created_at <= x.requested_at), 0) AS spend
+      AND (lg.created_at AT TIME ZONE 'UTC')::DATE = (x.requested_at AT TIME ZONE 'UTC')::DATE
+      AND lg.created_at <= x.requested_at), 0) AS spend
   FROM x)
 SELECT seq, spend AS today_spend_kzt, amount_kzt,
   CASE WHEN rate_from IS NULL OR rate_to IS NULL OR rate_kzt IS NULL THEN 'P0100'
