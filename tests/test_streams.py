@@ -69,3 +69,21 @@ def test_payroll_stream(spark, sf_mid, tmp_path, reverse_last):
         ids = [r.txn_id for r in posted.select("txn_id").collect()]
         assert len(ids) == len(set(ids))
         assert len(ids) == sum(r.successful_count for r in want.collect())
+
+
+def test_transfer_stream_restart_after_stop(spark, sf_small, tmp_path):
+    feed = str(tmp_path / "feed")
+    _split_feed(sf_small, feed, "transfer_requests", 3)
+    late = os.path.join(feed, "transfer_requests-002.parquet")
+    held = str(tmp_path / "held.parquet")
+    os.rename(late, held)
+    out = str(tmp_path / "out")
+    ls.stream_transfer_requests(spark, feed, out, max_files_per_trigger=1)
+    os.rename(held, late)
+    got = ls.stream_transfer_requests(spark, feed, out, max_files_per_trigger=1)
+    want = transfers.run_process_transfers(spark, sf_small)
+    cols = [c for c in transfers.OUTCOME_COLUMNS if c != "txn_id"]
+    assert_same_rows(rows_of_spark(got.select(*cols)), rows_of_spark(want.select(*cols)))
+    posted = ls._read_batches(spark, out, "ledger_posted")
+    ids = [r.txn_id for r in posted.select("txn_id").collect()]
+    assert len(ids) == len(set(ids))
