@@ -78,3 +78,35 @@ def checkpointed(df: DataFrame) -> DataFrame:
     path = os.path.join(checkpoint_dir(spark).rstrip("/"), "ledgerframe-stage", uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Workspace:
+    """Stored copies that one job makes for itself in the shared folder.
+
+    ``store`` writes a DataFrame as Parquet and reads it back, like
+    ``checkpointed``; ``drop`` removes a copy that this workspace wrote once
+    no later step reads it, so long iterations keep only their last state.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._root = work_dir(spark, job)
+        self._paths: dict[int, str] = {}
+
+    def path(self, name: str) -> str:
+        """A path for an output of this run."""
+        return f"{self._root}/{name}"
+
+    def store(self, df: DataFrame) -> DataFrame:
+        path = self.path(uuid.uuid4().hex)
+        df.write.parquet(path)
+        stored = self._spark.read.schema(df.schema).parquet(path)
+        self._paths[id(stored)] = path
+        return stored
+
+    def drop(self, stored: DataFrame) -> None:
+        path = self._paths.pop(id(stored), None)
+        if path is not None:
+            jvm = self._spark.sparkContext._jvm
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
