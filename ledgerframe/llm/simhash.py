@@ -18,7 +18,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from xxhash import xxh64_intdigest
 
 from ledgerframe.llm.words import text_blocks
@@ -52,17 +52,25 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(votes * 2 > len(hashes)).tobytes(), "big", signed=True)
 
 
+def _crc(text_col: str) -> Column:
+    return F.crc32(F.coalesce(F.col(text_col), F.lit("")))
+
+
 def add_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``id`` and ``fp`` (the SimHash as a signed long) of every row; null texts count as empty."""
+    """``id``, ``crc`` (CRC-32 of the text) and ``fp`` (the SimHash as a signed long) of every row.
+
+    Null texts count as empty.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps = [fingerprint(block.data[a:b].tobytes(), shingle_words)
-                   for block in text_blocks(batch.column(1))
+                   for block in text_blocks(batch.column(2))
                    for a, b in zip(block.bounds[:-1].tolist(), block.bounds[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps, pa.int64())], ["id", "fp"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(fps, pa.int64())], ["id", "crc", "fp"])
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, "id long, fp long")
+    return (docs.select(F.col(id_col).cast("long"), _crc(text_col), F.col(text_col))
+            .mapInArrow(run, "id long, crc long, fp long"))
 
 
 def group_bits(fingerprints: DataFrame, parts: int) -> list[list[int]]:
@@ -203,7 +211,9 @@ def near_links(fingerprints: DataFrame, max_bits: int, parts: int, space: Worksp
 def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, space: Workspace,
                           shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                           parts: int = PARTS) -> DataFrame:
-    """``id``, ``fp`` and ``component`` (the smallest id reachable) of every row.
+    """``id``, ``crc``, ``fp``, ``group`` and ``component`` (the smallest id reachable) of every row.
+
+    ``group`` is one of the group's fingerprints.
 
     Rows with equal fingerprints are one node, so thousands of copies cost
     one lookup.  Rows with a null id keep their fingerprint, take part as
@@ -217,8 +227,22 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, space: Wo
     grouped = nodes.join(members, nodes.fp == members.node, "left").select(
         "fp", "low", F.coalesce("component", "fp").alias("top"))
     lowest = grouped.groupBy("top").agg(F.min("low").alias("component"))
-    labels = grouped.join(lowest, "top").select("fp", "component")
-    return prints.join(labels, "fp").select("id", "fp", "component")
+    labels = grouped.join(lowest, "top").select("fp", F.col("top").alias("group"), "component")
+    return prints.join(labels, "fp").select("id", "crc", "fp", "group", "component")
+
+
+def keep_one_of_each_group(docs: DataFrame, id_col: str, text_col: str, space: Workspace,
+                           shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: the one with the smallest id, then CRC.
+
+    A null id comes before all others.
+    """
+    groups = near_duplicate_groups(docs, id_col, text_col, space, shingle_words, max_bits)
+    key = lambda c: F.coalesce(c.cast("long"), F.lit(-2**63))
+    kept = (groups.groupBy("group").agg(F.min(F.struct(key(F.col("id")).alias("_id"), F.col("crc").alias("_crc"))).alias("k"))
+            .select("k.*"))
+    keyed = docs.withColumns({"_id": key(F.col(id_col)), "_crc": _crc(text_col)})
+    return keyed.join(kept, ["_id", "_crc"], "left_semi").dropDuplicates(["_id", "_crc"]).select(docs.columns)
 
 
 def run_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,3 +84,11 @@ def test_thresholds_add_up_and_avoid_crowded_parts():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicate_groups(docs, "doc_id", "text", Workspace(spark, "test")).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    words = " ".join(f"word{i}" for i in range(200))
+    rows = [(None, words), (None, words), (3, words), (None, "other text here now"), (7, "a b c d"), (7, "e f g h"), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.keep_one_of_each_group(docs, "doc_id", "text", Workspace(spark, "test")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[1], *rows[3:]]))
