@@ -166,8 +166,9 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, space: Worksp
         raise ValueError(f"min_words must be at least {GRAM + WINDOW - 1}")
     keyed = _keyed(docs, id_col, text_col)
     found = _find_anchors(keyed, min_words)
-    kinds = found.groupBy("key").agg(
-        F.count("*").alias("n"), F.min(F.struct("id", "crc", "pos")).alias("lead")).where("n > 1")
+    # Stored first, so that the join reads plain shuffles and a kind with very many suffixes can be split.
+    kinds = space.store(found.groupBy("key").agg(
+        F.count("*").alias("n"), F.min(F.struct("id", "crc", "pos")).alias("lead")).where("n > 1"))
     parts = F.ceil(F.col("n") / SORTED_TOGETHER).cast("int")
     leads = F.struct("id", "crc", "pos") == F.col("lead")
     repeated = found.join(kinds, "key").select("id", "crc", F.struct(
