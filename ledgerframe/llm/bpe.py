@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
@@ -19,11 +20,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerframe.llm.words import TextBlock, text_blocks, word_hashes
+from ledgerframe.llm.words import text_blocks, word_hashes
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Encoded pieces that a Python worker remembers between blocks; beyond that it starts afresh.
-REMEMBERED = 600_000
+#: Encoded words, and pieces of words, that a Python worker remembers between blocks; beyond that it starts afresh.
+REMEMBERED = 400_000
 #: How the tokenizer cuts a lower-cased word whose characters are all Latin-1.
 _LATIN_PIECES = re.compile(
     "'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^a-zªµºß-öø-ÿ0-9²³¹¼-¾\x85\xa0]+")
@@ -44,33 +45,47 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._specials = tuple(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._words: dict[int, bytes] = {}  # by the word's hash
+        self._pieces: dict[str, bytes] = {}
         size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         #: The id-to-piece table; decoding joins pieces with one space.
         self.pieces = [self._tokenizer.id_to_token(i) or "" for i in range(size)]
 
-    def _cut(self, word: str) -> list[str]:
+    def _cut(self, word: str, special: bool) -> list[str]:
         """Pieces that the tokenizer encodes one by one; a word it may treat otherwise stays whole."""
-        try:
-            word.encode("latin-1")
-        except UnicodeEncodeError:
-            return [word]
-        if any(s in word for s in self._specials):
+        if not word.isascii():
+            try:
+                word.encode("latin-1")
+            except UnicodeEncodeError:
+                return [word]
+        if special and any(s in word for s in self._specials):
             return [word]
         return _LATIN_PIECES.findall(word.lower())
 
-    def encode(self, words: list[str]) -> list[tuple[int, ...]]:
-        """The ids of each word."""
-        cut = list(map(self._cut, words))
-        if len(self._known) > REMEMBERED:
-            self._known = {}
-        known = self._known
-        new = [p for p in set(chain.from_iterable(cut)) if p not in known]
+    def _encode_pieces(self, pieces: set[str]) -> None:
+        if len(self._pieces) > REMEMBERED:
+            self._pieces = {}
+        new = [p for p in pieces if p not in self._pieces]
         for at in range(0, len(new), 20_000):
             part = new[at:at + 20_000]
-            known.update(zip(part, (tuple(e.ids) for e in
-                                    self._tokenizer.encode_batch_fast(part, add_special_tokens=False))))
-        return [known[c[0]] if len(c) == 1 else tuple(chain.from_iterable(map(known.__getitem__, c))) for c in cut]
+            found = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self._pieces.update(zip(part, (array("I", e.ids).tobytes() for e in found)))
+
+    def encode(self, hashes: list[int], word_at: Callable[[int], str]) -> list[bytes]:
+        """The ids of distinct words as 32-bit numbers; ``word_at`` gives the words that are not remembered."""
+        if len(self._words) > REMEMBERED:
+            self._words = {}
+        known = self._words
+        new = [i for i, h in enumerate(hashes) if h not in known]
+        words = [word_at(i) for i in new]
+        text = " ".join(words)
+        special = any(s in text for s in self._specials)
+        cut = [self._cut(w, special) for w in words]
+        self._encode_pieces(set(chain.from_iterable(cut)))
+        ids = self._pieces
+        for i, c in zip(new, cut):
+            known[hashes[i]] = ids[c[0]] if len(c) == 1 else b"".join([ids[p] for p in c])
+        return [known[h] for h in hashes]
 
 
 @lru_cache(maxsize=2)
@@ -80,21 +95,15 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def distinct_words(block: TextBlock) -> tuple[np.ndarray, list[str]]:
-    """For every word of a block the row of its text in the table of distinct words, and that table."""
-    codes, _ = pd.factorize(word_hashes(block))
-    _, first = np.unique(codes, return_index=True)
-    data = block.data.tobytes()
-    return codes, [data[a:b].decode() for a, b in zip(block.starts[first].tolist(), block.ends[first].tolist())]
-
-
 def encoded_texts(column: pa.Array, path: str) -> Iterator[np.ndarray]:
     """The ids of each text of a column, in order; null texts count as empty."""
     for block in text_blocks(column):
-        codes, words = distinct_words(block)
-        table = encoder(path).encode(words)
-        sizes = np.fromiter(map(len, table), dtype=np.int64, count=len(table))
-        flat = np.fromiter(chain.from_iterable(table), dtype=np.uint32, count=int(sizes.sum()))
+        codes, hashes = pd.factorize(word_hashes(block))  # each word's row in the table of distinct words
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
+        data, starts, ends = block.data.tobytes(), block.starts[first].tolist(), block.ends[first].tolist()
+        table = encoder(path).encode(hashes.tolist(), lambda i: data[starts[i]:ends[i]].decode())
+        sizes = np.fromiter(map(len, table), dtype=np.int64, count=len(table)) // 4
+        flat = np.frombuffer(b"".join(table), dtype=np.uint32)
         begins = np.cumsum(sizes) - sizes
         lengths = sizes[codes]
         ends = np.concatenate(([0], np.cumsum(lengths)))

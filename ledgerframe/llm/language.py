@@ -24,6 +24,7 @@ LETTERS = 94
 #: Longest stretch that is parsed in one go; longer texts are parsed in stretches of it and summed up.
 STRETCH = 512
 _BLOCK_CHARS = 1_000_000
+_KEYS = 1 << 40
 _OTHER, _SPACE = 0, 1
 
 
@@ -155,10 +156,14 @@ def learn(labelled: DataFrame, id_col: str, text_col: str, lang_col: str) -> Lan
 
     Rows with a null id, text or language are not used.
     """
-    key = F.xxhash64(id_col)
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull() & F.col(id_col).isNotNull())
+    key = F.pmod(F.xxhash64(id_col), F.lit(_KEYS))
+    # Only about three times the sample is ranked, whatever a language's share of the rows.
+    sizes = {r[0]: r[1] for r in usable.groupBy(lang_col).count().collect()}
+    limits = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, 3 * SAMPLE_TEXTS * _KEYS // n)])
+    few = usable.where(key <= limits[F.col(lang_col)]) if sizes else usable
     rank = F.row_number().over(Window.partitionBy(lang_col).orderBy(key, id_col))
-    chosen = usable.select(lang_col, id_col).withColumn("_rank", rank).where(F.col("_rank") <= SAMPLE_TEXTS)
+    chosen = few.select(lang_col, id_col).withColumn("_rank", rank).where(F.col("_rank") <= SAMPLE_TEXTS)
     ids = sorted({r[0] for r in chosen.select(id_col).collect()})
     rows = usable.where(F.col(id_col).isin(ids)).select(
         F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.substring(text_col, 1, SAMPLE_CHARS // 20).alias("text"))
