@@ -104,3 +104,37 @@ def json_value_text(v: Column) -> Column:
     return (F.when(F.is_variant_null(v), F.lit(None).cast("string"))
             .when(kind == "STRING", F.try_variant_get(v, "$", "string"))
             .otherwise(F.to_json(v)))
+
+
+def percent(part: str | Column, whole: str | Column) -> Column:
+    """``100 * part / whole`` rounded half away from zero to two decimals; NULL where ``whole`` is 0.
+
+    Both are amounts with two decimals.  The division is done on whole
+    cents, because a decimal quotient keeps too few digits to round once.
+    """
+    cents = lambda c: (col(c) * 100).cast(T.DecimalType(33, 0))
+    p, w = cents(part), cents(whole)
+    quotient = F.call_function("div", F.abs(p) * F.lit(20_000).cast(T.DecimalType(5, 0)) + F.abs(w), F.abs(w) * 2)
+    size = (quotient.cast(T.DecimalType(20, 0)) * dec("0.01", 2, 2)).cast(T.DecimalType(28, 2))
+    return F.when(w != 0, F.when((p < 0) != (w < 0), -size).otherwise(size))
+
+
+def exact_product(amount: str | Column, rate: str | Column, precision: int = 18) -> Column:
+    """``amount * rate`` rounded once to cents, half away from zero, for a rate of 0 or more.
+
+    The plain product of two wide decimals loses digits before rounding, so
+    the whole and the fractional part of the rate are multiplied apart.
+    """
+    one = F.lit(1).cast(T.DecimalType(1, 0))
+    whole = F.floor(col(rate)).cast(T.DecimalType(18, 0))
+    return (col(amount) * whole + F.round(col(amount) * (col(rate) % one), 2)).cast(T.DecimalType(precision, 2))
+
+
+def is_json(text: str | Column) -> Column:
+    """True when the whole text is one JSON value; NULL for NULL.
+
+    The parser alone ignores what follows a value, so the text must also
+    parse as the only element of an array and as a field of an object.
+    """
+    inside = lambda before, after: F.try_parse_json(F.concat(F.lit(before), col(text), F.lit(after))).isNotNull()
+    return F.when(col(text).isNotNull(), inside("[", "]") & inside('{"w":', "}"))

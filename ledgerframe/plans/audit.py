@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerframe.functions.scalars import is_json
 from ledgerframe.sources.tables import read_table
 
 
@@ -24,7 +25,7 @@ def json_object_entries(text: Column) -> Column:
     parse decides that first, so text with a repeated key (which the map
     could not hold) also gives NULL rather than failing the job.
     """
-    is_object = F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
+    is_object = F.coalesce(F.schema_of_variant(F.when(is_json(text), F.try_parse_json(text))).startswith("OBJECT"), F.lit(False))
     return F.when(is_object, F.from_json(text, "map<string,string>"))
 
 

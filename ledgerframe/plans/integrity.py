@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.scalars import is_twelve_digits
+from ledgerframe.functions.scalars import is_json, is_twelve_digits
 from ledgerframe.operators.constraints import (
     broken_rules, check, key_violations, not_null, orphans, repeated_values, rule_violations,
     too_long, union_all)
@@ -68,10 +68,6 @@ def key_of(table: str) -> str:
     return SCHEMAS[table].fieldNames()[0]
 
 
-def _is_json(c: str) -> Column:
-    return F.try_parse_json(F.col(c)).isNotNull()
-
-
 def check_rules(table: str) -> list[tuple[str, Column]]:
     """CHECK rules of a ledger table; a NULL value passes."""
     def cur(c: str) -> Column:
@@ -93,8 +89,8 @@ def check_rules(table: str) -> list[tuple[str, Column]]:
                    check("type_allowed", F.col("type").isin(*LEDGER_TYPES)),
                    check("status_allowed", F.col("status").isin(*LEDGER_STATUSES))],
         "audit_log": [check("action_allowed", F.col("action").isin(*AUDIT_ACTIONS)),
-                      check("old_values_json", F.when(F.col("old_values").isNotNull(), _is_json("old_values"))),
-                      check("new_values_json", F.when(F.col("new_values").isNotNull(), _is_json("new_values")))],
+                      check("old_values_json", F.when(F.col("old_values").isNotNull(), is_json("old_values"))),
+                      check("new_values_json", F.when(F.col("new_values").isNotNull(), is_json("new_values")))],
     }
     return rules.get(table, [])
 

@@ -30,10 +30,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerframe.functions.scalars import dec, is_twelve_digits, round_half_up
+from ledgerframe.functions.scalars import dec, exact_product, is_json, is_twelve_digits
 from ledgerframe.operators.relational import assign_ids, prefix_sum
 from ledgerframe.plans.fx import ALLOWED_CURRENCIES, BASE_CURRENCY, accounts_by_number, rate_segments, with_rate
-from ledgerframe.session import checkpointed, work_dir
+from ledgerframe.session import checkpoint_dir, checkpointed, work_dir
 from ledgerframe.sources.sinks import path_exists, write_outputs
 from ledgerframe.sources.tables import read_table
 
@@ -63,7 +63,7 @@ ITEM_FIELDS = "struct<iin:string,amount:string,currency:string,description:strin
 def parse_batches(payroll_requests: DataFrame) -> DataFrame:
     """Requests once per seq with ``is_array`` and, for array payloads, the
     elements both as VARIANT (for their JSON type) and as raw JSON text."""
-    v = F.try_parse_json(F.col("payments"))
+    v = F.when(is_json("payments"), F.try_parse_json(F.col("payments")))
     is_array = F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
     elems = F.arrays_zip(F.try_variant_get(v, "$", "array<variant>").alias("v"),
                          F.from_json(F.col("payments"), "array<string>").alias("t"))
@@ -78,7 +78,7 @@ def flatten_items(batches: DataFrame, keep: list[str] | None = None) -> DataFram
     Fields are read from the element's JSON text, so a number keeps the
     digits it is written with (a VARIANT would normalise them); a string is
     unquoted; a missing field or JSON null is NULL.  ``amount`` is the
-    amount text as decimal(18,2), rounded half away from zero; NULL when
+    amount as decimal(18,2), taken from the JSON number itself, rounded half away from zero; NULL when
     missing, JSON null or not numeric.  Non-object elements have no fields.
     """
     keep = keep or []
@@ -87,7 +87,11 @@ def flatten_items(batches: DataFrame, keep: list[str] | None = None) -> DataFram
     e = e.withColumn("_o", is_object).withColumn(
         "_f", F.when(F.col("_o"), F.from_json(F.col("_e.t"), ITEM_FIELDS)))
     amount_text = F.col("_f.amount")
-    amount = F.round(amount_text.try_cast(T.DecimalType(38, 10)), 2).try_cast(MONEY)
+    given = F.try_variant_get(F.col("_e.v"), "$.amount", "variant")
+    is_number = F.coalesce(F.schema_of_variant(given).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.lit(False))
+    value = F.when(F.col("_o") & is_number, F.try_variant_get(F.col("_e.v"), "$.amount", "decimal(38,10)")).otherwise(
+        amount_text.try_cast(T.DecimalType(38, 10)))
+    amount = F.round(value, 2).try_cast(MONEY)
     return e.select(
         "seq", *keep, F.col("item_pos").cast("int").alias("item_pos"), F.col("_o").alias("is_object"),
         F.col("_f.iin").alias("iin"), amount_text.alias("amount_text"), amount.alias("amount"),
@@ -147,7 +151,7 @@ def batch_prechecks(batches: DataFrame, items: DataFrame) -> DataFrame:
     non_numeric = F.col("amount_text").isNotNull() & amt.isNull()
     no_rate = (amt > 0) & F.col("rate").isNull()
     item_code = F.when(non_numeric, "22P02").when(no_rate, "P0100")
-    paid_part = F.when(amt > 0, round_half_up(amt * F.col("rate"), 2, 28))
+    paid_part = F.when(amt > 0, exact_product(amt, "rate", 28))
     per_batch = items.groupBy(F.col("seq").alias("_s")).agg(
         F.min_by(item_code, F.when(item_code.isNotNull(), F.col("item_pos"))).alias("item_code"),
         F.sum(paid_part).cast(TOTAL).alias("_total"),
@@ -255,8 +259,8 @@ def judge_items(items: DataFrame, holders: DataFrame, accounts: DataFrame, fx_ra
         "seq", "item_pos", "iin", "amount", F.col("item_currency").alias("currency"), "description",
         "item_json", "company_account_id", "requested_at",
         F.when(ok, F.col("_to")).alias("to_account_id"),
-        F.when(ok, round_half_up(F.col("amount") * F.col("rate"), 2)).alias("amount_company"),
-        F.when(ok, round_half_up(F.col("amount") * F.col("rate_kzt"), 2)).alias("amount_kzt"),
+        F.when(ok, exact_product("amount", "rate")).alias("amount_company"),
+        F.when(ok, exact_product("amount", "rate_kzt")).alias("amount_kzt"),
         F.when(ok, F.col("rate_kzt").cast(T.DecimalType(18, 8))).alias("rate_kzt"),
         code.alias("error_code"), F.element_at(msg, code).alias("error_message"))
 
@@ -314,7 +318,7 @@ def _effects(cands: DataFrame, paid: DataFrame) -> DataFrame:
 
 
 def settle_payroll(payroll_requests: DataFrame, holders: DataFrame, accounts: DataFrame, fx_rates: DataFrame,
-                   seq_block: int = SEQ_BLOCK, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
+                   seq_block: int = SEQ_BLOCK) -> tuple[DataFrame, DataFrame]:
     """Batch outcomes (seq, accepted, error_code, ...) and judged items of
     the stateless-valid batches, as if batches ran one at a time by seq."""
     b, items = batch_items(payroll_requests, accounts, fx_rates)
@@ -338,7 +342,7 @@ def settle_payroll(payroll_requests: DataFrame, holders: DataFrame, accounts: Da
     eff = checkpointed(eff)
     bucket = F.col("seq") - F.pmod(F.col("seq"), F.lit(seq_block))
     decided = None
-    for _ in range(max_rounds):
+    while decided is None or changed:
         acc_eff = eff.join(cands.where("prev_accepted").select("seq"), "seq", "left_semi")
         line = (acc_eff.select("acct", "seq", F.lit(1).alias("kind"), "v")
                 .unionByName(cands.select(F.col("company_account_id").alias("acct"), "seq",
@@ -357,10 +361,6 @@ def settle_payroll(payroll_requests: DataFrame, holders: DataFrame, accounts: Da
         decided = nxt.select("seq", "accepted")
         changed = nxt.where("_changed").limit(1).count()
         cands = nxt.drop("prev_accepted", "_changed").withColumnRenamed("accepted", "prev_accepted")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"payroll settlement did not reach a fixed point in {max_rounds} rounds")
     outcome = (pre.join(decided, "seq", "left")
                .withColumn("accepted", F.coalesce("accepted", F.lit(False)))
                .withColumn("error_code", F.when(F.col("pre_code").isNotNull(), F.col("pre_code"))
@@ -510,6 +510,8 @@ def run_payroll_item_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_salary_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the stored summary of processed batches, newest first."""
-    return spark.read.parquet(run_payroll(spark, data_dir)["salary_batches"]).orderBy(
+    """Replace the stored summary of processed batches as a whole and return it, newest first."""
+    stored = os.path.join(checkpoint_dir(spark), "ledgerframe-tables", "salary_batch_summary")
+    spark.read.parquet(run_payroll(spark, data_dir)["salary_batches"]).write.mode("overwrite").parquet(stored)
+    return spark.read.parquet(stored).orderBy(
         F.col("created_at").desc(), F.col("seq").desc())

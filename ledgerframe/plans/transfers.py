@@ -303,7 +303,7 @@ def _round(cands: DataFrame, opening: DataFrame, seq_block: int) -> DataFrame:
 
 def settle_transfers(requests: DataFrame, accounts: DataFrame, holders: DataFrame,
                      ledger: DataFrame, fx_rates: DataFrame, seq_block: int = SEQ_BLOCK,
-                     max_rounds: int = 100, prior_spend: DataFrame | None = None) -> DataFrame:
+                     prior_spend: DataFrame | None = None) -> DataFrame:
     """Outcome of every request as if processed one at a time in seq order.
 
     Requests failing steps 1-6 are decided at once.  The others are split
@@ -316,10 +316,8 @@ def settle_transfers(requests: DataFrame, accounts: DataFrame, holders: DataFram
     for requests outside the unit; the state a request sees (balance of its
     account, today's spend of its holder) comes from prefix sums over those
     decisions.  A decision depends only on decisions with a lower seq, so
-    each round fixes at least the earliest wrong decision and a round that
-    changes nothing is the serial answer.  Rounds are checkpointed; if
-    ``max_rounds`` pass without a fixed point the job raises rather than
-    return an unsettled result.
+    each round fixes at least the earliest wrong decision, so the rounds end,
+    and a round that changes nothing is the serial answer.  Rounds are checkpointed.
 
     ``accounts`` gives the opening balances.  ``prior_spend`` (from_holder_id,
     day, prior_spend) adds the KZT spend of requests settled before these
@@ -339,7 +337,7 @@ def settle_transfers(requests: DataFrame, accounts: DataFrame, holders: DataFram
     opening_all = accounts.select(F.col("account_id").alias("from_account_id"),
                                   F.col("balance").alias("opening"))
     decided = None
-    for _ in range(max_rounds):
+    while decided is None or changed:
         walked = _round(cands, opening_all, seq_block)
         nxt = checkpointed(cands.join(walked, "seq").withColumn(
             "_changed", F.col("prev_accepted") != F.col("accepted")))
@@ -347,10 +345,6 @@ def settle_transfers(requests: DataFrame, accounts: DataFrame, holders: DataFram
         changed = nxt.where("_changed").limit(1).count()
         cands = nxt.drop("prev_accepted", "_changed", "error_code", "error_message").withColumnRenamed(
             "accepted", "prev_accepted")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"transfer settlement did not reach a fixed point in {max_rounds} rounds")
     out_cols = ["seq", "requested_at", "from_account_number", "to_account_number", "amount", "currency",
                 "description", "from_account_id", "to_account_id", "from_holder_id", "rate_kzt",
                 "amount_from", "amount_to", "amount_kzt"]

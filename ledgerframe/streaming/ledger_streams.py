@@ -30,8 +30,13 @@ from ledgerframe.session import work_dir
 from ledgerframe.sources.sinks import path_exists
 from ledgerframe.sources.tables import SCHEMAS, read_table
 
-LATENESS = "3 days"
 DONE = "_DONE"
+#: Marks a batch that settled everything received anew; what earlier batches posted no longer counts.
+ANEW = "_ANEW"
+
+
+#: Parts of a batch that hold what arrived, not what was made of it.
+RECEIVED = ("requests", "rows")
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,8 +52,8 @@ def _batch_dir(out: str, batch_id: int) -> str:
     return os.path.join(out, "batches", f"{batch_id:012d}")
 
 
-def _mark_done(spark: SparkSession, path: str) -> None:
-    spark.createDataFrame([(1,)], "done int").coalesce(1).write.mode("overwrite").parquet(os.path.join(path, DONE))
+def _mark(spark: SparkSession, path: str, mark: str = DONE) -> None:
+    spark.createDataFrame([(1,)], "done int").coalesce(1).write.mode("overwrite").parquet(os.path.join(path, mark))
 
 
 def done_batches(spark: SparkSession, out: str) -> list[int]:
@@ -67,9 +72,16 @@ def done_batches(spark: SparkSession, out: str) -> list[int]:
 
 
 def _read_batches(spark: SparkSession, out: str, part: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """Union of ``part`` over all complete batches, with their ``batch_id``."""
-    frames = []
-    for b in done_batches(spark, out):
+    """Union of ``part`` over all complete batches, with their ``batch_id``.
+
+    Received rows count from the start; results and postings count from the
+    last batch that settled everything anew, which replaces them as a whole.
+    """
+    frames, done = [], done_batches(spark, out)
+    if part not in RECEIVED:
+        anew = [b for b in done if path_exists(spark, os.path.join(_batch_dir(out, b), ANEW, "_SUCCESS"))]
+        done = [b for b in done if b >= max(anew, default=0)]
+    for b in done:
         path = os.path.join(_batch_dir(out, b), part)
         if path_exists(spark, os.path.join(path, "_SUCCESS")):
             r = spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
@@ -93,7 +105,7 @@ def _run(stream: DataFrame, out: str, checkpoint: str | None,
         if path_exists(spark, os.path.join(path, DONE, "_SUCCESS")):
             return
         handle(batch, batch_id, path)
-        _mark_done(spark, path)
+        _mark(spark, path)
 
     q = (stream.writeStream.foreachBatch(each)
          .option("checkpointLocation", checkpoint or os.path.join(out, "_checkpoint"))
@@ -101,25 +113,41 @@ def _run(stream: DataFrame, out: str, checkpoint: str | None,
     q.awaitTermination()
 
 
+def _store_new(spark: SparkSession, out: str, path: str, rows: DataFrame, span: str) -> DataFrame:
+    """Store each ``txn_id`` of a batch that no earlier batch stored, by time span.
+
+    Repeats are exact copies, so they lie in the same span, and only the
+    stored spans that the batch touches are compared.
+    """
+    new = rows.dropDuplicates(["txn_id"])
+    seen = _read_batches(spark, out, "rows")
+    if seen is not None:
+        new = new.join(seen.select("txn_id", span), ["txn_id", span], "left_anti")
+    stored = os.path.join(path, "rows")
+    new.write.mode("overwrite").parquet(stored)
+    return spark.read.schema(new.schema).parquet(stored)
+
+
 # --------------------------------------------------------------------------
 # Daily totals
 # --------------------------------------------------------------------------
 
 def stream_daily_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        lateness: str = LATENESS, max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain per (UTC day, type) counts and totals of completed rows.
 
-    Each batch appends its per-key deltas; the state is their sum.  Repeats
-    of a txn_id are dropped within the watermark, so they count once.
+    Each batch appends its per-key deltas; the state is their sum.  A txn_id
+    counts once however late it repeats: each batch leaves out rows that an
+    earlier batch stored, comparing only the days that it touches.
     """
     out = out_dir or work_dir(spark, "stream_daily_totals")
     src = (table_stream(spark, data_dir, "ledger", max_files_per_trigger)
-           .where(F.col("status") == "completed")
-           .withWatermark("created_at", lateness)
-           .dropDuplicatesWithinWatermark(["txn_id"]))
+           .where(F.col("status") == "completed"))
 
     def handle(batch: DataFrame, batch_id: int, path: str) -> None:
-        (batch.groupBy(utc_date("created_at").alias("dt"), "type")
+        rows = batch.select("txn_id", utc_date("created_at").alias("dt"), "type", "amount_kzt")
+        new = _store_new(spark, out, path, rows, "dt")
+        (new.groupBy("dt", "type")
          .agg(F.count(F.lit(1)).alias("tx_count"), F.sum("amount_kzt").cast(T.DecimalType(28, 2)).alias("total_kzt"))
          .write.mode("overwrite").parquet(os.path.join(path, "deltas")))
 
@@ -145,7 +173,7 @@ def _hour(c: str) -> F.Column:
 
 
 def stream_suspicious_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                               lateness: str = LATENESS, max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Flag suspicious rows as they arrive, late rows included.
 
     A new row can only change flags in its own UTC hour (hourly bursts)
@@ -159,25 +187,23 @@ def stream_suspicious_activity(spark: SparkSession, data_dir: str, out_dir: str
     out = out_dir or work_dir(spark, "stream_suspicious_activity")
     accounts = read_table(spark, data_dir, "accounts")
     src = (table_stream(spark, data_dir, "ledger", max_files_per_trigger)
-           .where(F.col("status") == "completed")
-           .withWatermark("created_at", lateness)
-           .dropDuplicatesWithinWatermark(["txn_id"]))
+           .where(F.col("status") == "completed"))
 
     def handle(batch: DataFrame, batch_id: int, path: str) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, "rows"))
-        new = spark.read.parquet(os.path.join(path, "rows"))
-        touched = new.select(_hour("created_at").alias("h")).distinct()
+        new = _store_new(spark, out, path, batch.withColumn("hour", _hour("created_at")), "hour")
+        touched = new.select(F.col("hour").alias("h")).distinct()
         hours = touched.unionByName(touched.select((F.col("h") + MICROS_PER_HOUR).alias("h"))).distinct()
-        seen = _read_batches(spark, out, "rows", SCHEMAS["ledger"])
+        seen = _read_batches(spark, out, "rows")
         seen = new if seen is None else seen.drop("batch_id").unionByName(new)
-        # The hour list of one batch is bounded by the time span it covers.
-        near = seen.join(F.broadcast(hours), (_hour("created_at") == F.col("h"))
-                         | (F.unix_micros(F.col("created_at") + F.expr("INTERVAL 60 SECONDS"))
-                            - F.pmod(F.unix_micros(F.col("created_at") + F.expr("INTERVAL 60 SECONDS")),
-                                     F.lit(MICROS_PER_HOUR)) == F.col("h")),
-                         "left_semi")
+        # Of the hour before a touched one only the last minute matters.
+        needed = (hours.select("h", F.lit(True).alias("whole"))
+                  .unionByName(hours.select((F.col("h") - MICROS_PER_HOUR).alias("h"), F.lit(False).alias("whole")))
+                  .groupBy("h").agg(F.max("whole").alias("whole")))
+        last_minute = F.unix_micros("created_at") - F.col("hour") >= MICROS_PER_HOUR - 60_000_000
+        near = (seen.join(needed, F.col("hour") == F.col("h")).where(F.col("whole") | last_minute)
+                .drop("hour", "h", "whole"))
         flags = ledger_reports.suspicious_activity(near, accounts)
-        flags.join(F.broadcast(hours), _hour("created_at") == F.col("h"), "left_semi").write.mode(
+        flags.join(hours, _hour("created_at") == F.col("h"), "left_semi").write.mode(
             "overwrite").parquet(os.path.join(path, "flags"))
 
     _run(src, out, None, handle)
@@ -240,6 +266,7 @@ def stream_transfer_requests(spark: SparkSession, data_dir: str, out_dir: str |
             spend = spark.read.parquet(_latest_state(spark, out, "spend", batch_id))
             last = spark.read.parquet(_latest_state(spark, out, "last_txn", batch_id))
         else:
+            _mark(spark, path, ANEW)
             todo = fresh if received is None else received.drop("batch_id").unionByName(fresh)
             accounts, spend = t["accounts"], None
             last = t["ledger"].agg(F.coalesce(F.max("txn_id"), F.lit(0)).alias("_last"))
@@ -266,6 +293,16 @@ def stream_transfer_requests(spark: SparkSession, data_dir: str, out_dir: str |
     return transfer_stream_state(spark, out)
 
 
+def posted_rows(spark: SparkSession, out: str) -> DataFrame | None:
+    """The ledger rows that a settlement stream has posted, each once; None before the first."""
+    return _read_batches(spark, out, "ledger_posted")
+
+
+def audit_rows(spark: SparkSession, out: str) -> DataFrame | None:
+    """The audit rows of a settlement stream, one for each event; None before the first."""
+    return _read_batches(spark, out, "audit_rows")
+
+
 def transfer_stream_state(spark: SparkSession, out: str) -> DataFrame:
     o = _read_batches(spark, out, "outcomes")
     cols = transfers.OUTCOME_COLUMNS
@@ -304,6 +341,7 @@ def stream_payroll_requests(spark: SparkSession, data_dir: str, out_dir: str | N
             todo, accounts = fresh, spark.read.schema(SCHEMAS["accounts"]).parquet(prev_acc)
             last = spark.read.parquet(_latest_state(spark, out, "last_ids", batch_id))
         else:
+            _mark(spark, path, ANEW)
             todo = fresh if received is None else received.drop("batch_id").unionByName(fresh)
             accounts = t["accounts"]
             last = t["ledger"].agg(F.coalesce(F.max("txn_id"), F.lit(0)).alias("_last"),

@@ -56,6 +56,17 @@ def test_transfer_stream(spark, sf_small, tmp_path, reverse_last):
     want = transfers.run_process_transfers(spark, sf_small)
     cols = [c for c in transfers.OUTCOME_COLUMNS if c != "txn_id"]
     assert_same_rows(rows_of_spark(got.select(*cols)), rows_of_spark(want.select(*cols)))
+    out = str(tmp_path / "out")
+    ids = [r.txn_id for r in ls.posted_rows(spark, out).select("txn_id").collect()]
+    assert len(ids) == len(set(ids)) == want.where("status = 'completed'").count()
+    assert ls.audit_rows(spark, out).count() == want.count()
+
+
+def test_rows_that_arrive_very_late_still_count(spark, odd_dir, tmp_path):
+    feed = _split_feed(odd_dir, str(tmp_path / "feed"), "ledger", 3)
+    got = ls.stream_daily_totals(spark, feed, str(tmp_path / "out"), max_files_per_trigger=1)
+    want = ledger_reports.run_daily_transaction_report(spark, odd_dir).select("dt", "type", "tx_count", "total_kzt")
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want))
 
 
 @pytest.mark.parametrize("reverse_last", [False, True])
@@ -64,11 +75,9 @@ def test_payroll_stream(spark, sf_mid, tmp_path, reverse_last):
     got = ls.stream_payroll_requests(spark, feed, str(tmp_path / "out"), max_files_per_trigger=1)
     want = payroll.run_process_payroll(spark, sf_mid)
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
-    if not reverse_last:
-        posted = ls._read_batches(spark, str(tmp_path / "out"), "ledger_posted")
-        ids = [r.txn_id for r in posted.select("txn_id").collect()]
-        assert len(ids) == len(set(ids))
-        assert len(ids) == sum(r.successful_count for r in want.collect())
+    ids = [r.txn_id for r in ls.posted_rows(spark, str(tmp_path / "out")).select("txn_id").collect()]
+    assert len(ids) == len(set(ids))
+    assert len(ids) == sum(r.successful_count for r in want.collect())
 
 
 def test_transfer_stream_restart_after_stop(spark, sf_small, tmp_path):
