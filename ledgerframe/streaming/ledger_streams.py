@@ -31,6 +31,7 @@ from ledgerframe.sources.sinks import path_exists
 from ledgerframe.sources.tables import SCHEMAS, read_table
 
 DONE = "_DONE"
+LARGE_COLUMNS = ("txn_id", "from_account_id", "to_account_id", "amount", "currency", "amount_kzt", "created_at")
 #: Marks a batch that settled everything received anew; what earlier batches posted no longer counts.
 ANEW = "_ANEW"
 
@@ -381,6 +382,25 @@ def payroll_stream_state(spark: SparkSession, out: str) -> DataFrame:
     return r.groupBy("seq").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r")).select("r.*")
 
 
+def stream_flag_large_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Completed rows above the large-amount limit, each judged alone as it arrives.
+
+    The file sink commits every batch once, so a restart neither loses nor repeats rows.
+    """
+    out = out_dir or work_dir(spark, "stream_flag_large_transactions")
+    rows = table_stream(spark, data_dir, "ledger", max_files_per_trigger).where(F.col("status") == "completed")
+    flagged = ledger_reports.large_rows(rows).select(*LARGE_COLUMNS)
+    query = (flagged.writeStream.format("parquet").option("path", os.path.join(out, "flagged"))
+             .option("checkpointLocation", os.path.join(out, "_checkpoint")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.schema(flagged.schema).parquet(os.path.join(out, "flagged"))
+
+
+def run_stream_flag_large_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_flag_large_transactions(spark, data_dir)
+
+
 def run_stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_daily_totals(spark, data_dir)
 

@@ -96,3 +96,15 @@ def test_transfer_stream_restart_after_stop(spark, sf_small, tmp_path):
     posted = ls._read_batches(spark, out, "ledger_posted")
     ids = [r.txn_id for r in posted.select("txn_id").collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_large_rows_stream_resumes_without_repeats(spark, sf_mid, tmp_path):
+    feed = _split_feed(sf_mid, str(tmp_path / "feed"), "ledger", 3)
+    late, held = os.path.join(feed, "ledger-002.parquet"), str(tmp_path / "held.parquet")
+    os.rename(late, held)
+    ls.stream_flag_large_transactions(spark, feed, str(tmp_path / "out"), max_files_per_trigger=1)
+    os.rename(held, late)
+    got = ls.stream_flag_large_transactions(spark, feed, str(tmp_path / "out"), max_files_per_trigger=1)
+    ledger = spark.read.parquet(os.path.join(sf_mid, "ledger.parquet"))
+    want = ledger.where("status = 'completed' and amount_kzt > 5000000").select(*got.columns)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want))
