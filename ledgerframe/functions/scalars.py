@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
+#: A code point that Unicode reserves for internal use, so texts do not hold it.
+_NUMBER_MARK = "\ufdd0"
 
 
 def col(c: str | Column) -> Column:
@@ -97,13 +99,19 @@ def is_twelve_digits(c: str | Column) -> Column:
     return col(c).rlike(r"\A[0-9]{12}\z")
 
 
-def json_value_text(v: Column) -> Column:
-    """Text of a VARIANT value: strings unquoted, numbers and booleans as their
-    JSON text, objects and arrays as compact JSON, JSON null as NULL."""
-    kind = F.schema_of_variant(v)
-    return (F.when(F.is_variant_null(v), F.lit(None).cast("string"))
-            .when(kind == "STRING", F.try_variant_get(v, "$", "string"))
-            .otherwise(F.to_json(v)))
+def quoted_numbers(text: str | Column) -> Column:
+    """Valid JSON text with every number as a marked string.
+
+    Spark's JSON reader rewrites numbers that it returns as text (5000.00
+    becomes 5000.0) but leaves strings alone; ``plain_numbers`` takes the marks off what it returns.
+    """
+    before = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    return F.regexp_replace(col(text), before + "(-?[0-9][-+.0-9eE]*+)", f'$1"{_NUMBER_MARK}$2"')
+
+
+def plain_numbers(text: str | Column) -> Column:
+    """Text read from ``quoted_numbers`` with its numbers as they were written."""
+    return F.regexp_replace(col(text), f'"?{_NUMBER_MARK}([-+.0-9eE]++)"?', "$1")
 
 
 def percent(part: str | Column, whole: str | Column) -> Column:

@@ -9,10 +9,10 @@ exploding or shuffling anything.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.scalars import is_json
+from ledgerframe.functions.scalars import is_json, plain_numbers, quoted_numbers
 from ledgerframe.sources.tables import read_table
 
 
@@ -26,7 +26,8 @@ def json_object_entries(text: Column) -> Column:
     could not hold) also gives NULL rather than failing the job.
     """
     is_object = F.coalesce(F.schema_of_variant(F.when(is_json(text), F.try_parse_json(text))).startswith("OBJECT"), F.lit(False))
-    return F.when(is_object, F.from_json(text, "map<string,string>"))
+    entries = F.from_json(quoted_numbers(text), "map<string,string>")
+    return F.when(is_object, F.transform_values(entries, lambda _, v: plain_numbers(v)))
 
 
 def audit_json_terms(audit_log: DataFrame, column: str = "new_values") -> DataFrame:
@@ -57,6 +58,37 @@ WHERE a.log_id IN (SELECT log_id FROM t WHERE term_key = 'to' AND term_value = '
 """
 
 
+def audit_field_history(audit_log: DataFrame) -> DataFrame:
+    """The periods in which each field of each audited record held one value.
+
+    A deletion ends all fields of its record, so a record's log is cut into
+    lives at its deletions, and values are compared within one life only.
+    """
+    record = Window.partitionBy("table_name", "record_id")
+    onward = record.orderBy("changed_at", "log_id").rowsBetween(Window.unboundedPreceding, -1)
+    backward = record.orderBy(F.desc("changed_at"), F.desc("log_id")).rowsBetween(Window.unboundedPreceding, -1)
+    deleted = F.col("action") == "DELETE"
+    lives = (audit_log.where(F.col("record_id").isNotNull())
+             .withColumn("life", F.count(F.when(deleted, 1)).over(onward))
+             .withColumn("deleted_at", F.last(F.when(deleted, F.col("changed_at")), ignorenulls=True).over(backward))
+             .where(~deleted))
+    keys = ["table_name", "record_id", "life", "field_name"]
+    values = lives.select("log_id", "table_name", "record_id", "life", "deleted_at", "changed_at",
+                          F.explode(json_object_entries(F.col("new_values"))).alias("field_name", "field_value"))
+    field = Window.partitionBy(*keys).orderBy("changed_at", "log_id")
+    held = F.lag(F.struct("field_value")).over(field)
+    changes = values.withColumn("held", held).where(
+        F.col("held").isNull() | ~F.col("held.field_value").eqNullSafe(F.col("field_value")))
+    return changes.select(
+        "log_id", "field_name", "table_name", "record_id", "field_value", F.col("changed_at").alias("valid_from"),
+        F.coalesce(F.lead("changed_at").over(field), "deleted_at").alias("valid_to"))
+
+
+def run_audit_field_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which value each field of each audited record held, and from when to when."""
+    return audit_field_history(read_table(spark, data_dir, "audit_log"))
+
+
 def run_audit_json_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_json_terms(read_table(spark, data_dir, "audit_log"))
 

@@ -30,7 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerframe.functions.scalars import dec, exact_product, is_json, is_twelve_digits
+from ledgerframe.functions.scalars import (
+    dec, exact_product, is_json, is_twelve_digits, plain_numbers, quoted_numbers)
 from ledgerframe.operators.relational import assign_ids, prefix_sum
 from ledgerframe.plans.fx import ALLOWED_CURRENCIES, BASE_CURRENCY, accounts_by_number, rate_segments, with_rate
 from ledgerframe.session import checkpoint_dir, checkpointed, work_dir
@@ -66,7 +67,7 @@ def parse_batches(payroll_requests: DataFrame) -> DataFrame:
     v = F.when(is_json("payments"), F.try_parse_json(F.col("payments")))
     is_array = F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
     elems = F.arrays_zip(F.try_variant_get(v, "$", "array<variant>").alias("v"),
-                         F.from_json(F.col("payments"), "array<string>").alias("t"))
+                         F.from_json(quoted_numbers("payments"), "array<string>").alias("t"))
     return (payroll_requests.dropDuplicates(["seq"])
             .withColumn("is_array", is_array)
             .withColumn("_items", F.when(is_array, elems)))
@@ -75,28 +76,24 @@ def parse_batches(payroll_requests: DataFrame) -> DataFrame:
 def flatten_items(batches: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One typed row per element of each array payload.
 
-    Fields are read from the element's JSON text, so a number keeps the
-    digits it is written with (a VARIANT would normalise them); a string is
-    unquoted; a missing field or JSON null is NULL.  ``amount`` is the
-    amount as decimal(18,2), taken from the JSON number itself, rounded half away from zero; NULL when
-    missing, JSON null or not numeric.  Non-object elements have no fields.
+    A number keeps the digits it is written with; a string is unquoted; a
+    missing field or JSON null is NULL.  ``amount`` is the amount as
+    decimal(18,2), rounded half away from zero; NULL when missing, JSON null
+    or not numeric.  Non-object elements have no fields.
     """
     keep = keep or []
     e = batches.where("is_array").select("seq", *keep, F.posexplode("_items").alias("item_pos", "_e"))
     is_object = F.coalesce(F.schema_of_variant(F.col("_e.v")).startswith("OBJECT"), F.lit(False))
     e = e.withColumn("_o", is_object).withColumn(
         "_f", F.when(F.col("_o"), F.from_json(F.col("_e.t"), ITEM_FIELDS)))
-    amount_text = F.col("_f.amount")
-    given = F.try_variant_get(F.col("_e.v"), "$.amount", "variant")
-    is_number = F.coalesce(F.schema_of_variant(given).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.lit(False))
-    value = F.when(F.col("_o") & is_number, F.try_variant_get(F.col("_e.v"), "$.amount", "decimal(38,10)")).otherwise(
-        amount_text.try_cast(T.DecimalType(38, 10)))
-    amount = F.round(value, 2).try_cast(MONEY)
+    field = lambda name: plain_numbers(f"_f.{name}")
     return e.select(
         "seq", *keep, F.col("item_pos").cast("int").alias("item_pos"), F.col("_o").alias("is_object"),
-        F.col("_f.iin").alias("iin"), amount_text.alias("amount_text"), amount.alias("amount"),
-        F.col("_f.currency").alias("currency"), F.col("_f.description").alias("description"),
-        F.when(F.col("_o"), F.col("_e.t")).otherwise(F.to_json(F.col("_e.v"))).alias("item_json"))
+        field("iin").alias("iin"), field("amount").alias("amount_text"),
+        field("amount").try_cast(MONEY).alias("amount"),
+        field("currency").alias("currency"), field("description").alias("description"),
+        F.when(F.col("_o"), plain_numbers("_e.t")).otherwise(
+            F.coalesce(F.to_json(F.col("_e.v")), F.lit("null"))).alias("item_json"))
 
 
 def payroll_items_flat(payroll_requests: DataFrame) -> DataFrame:
@@ -368,6 +365,12 @@ def settle_payroll(payroll_requests: DataFrame, holders: DataFrame, accounts: Da
     return outcome, judged
 
 
+def _with_item(*fields: str | Column) -> Column:
+    """A JSON object of ``fields`` and the item as it was written."""
+    head = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return F.concat(F.substring(head, F.lit(1), F.length(head) - 1), F.lit(',"item":'), F.col("item_json"), F.lit("}"))
+
+
 def batch_results(outcome: DataFrame, judged: DataFrame) -> DataFrame:
     """One row per batch: status, error, counts and the ordered failures.
 
@@ -375,8 +378,7 @@ def batch_results(outcome: DataFrame, judged: DataFrame) -> DataFrame:
     payload, and ordered by item position before rendering.
     """
     processed = judged.join(outcome.where("accepted").select("seq"), "seq", "left_semi")
-    failure = F.to_json(F.struct(F.col("iin"), F.col("error_code").alias("error_sqlstate"), F.col("error_message"),
-                                 F.parse_json(F.col("item_json")).alias("item")), {"ignoreNullFields": "false"})
+    failure = _with_item("iin", F.col("error_code").alias("error_sqlstate"), "error_message")
     per = processed.groupBy(F.col("seq").alias("_s")).agg(
         F.count(F.when(F.col("error_code").isNull(), 1)).cast("int").alias("_ok"),
         F.count(F.when(F.col("error_code").isNotNull(), 1)).cast("int").alias("_bad"),
@@ -398,9 +400,8 @@ def item_failure_audit(results: DataFrame, judged: DataFrame) -> DataFrame:
     """Audit records of the failed items of processed batches."""
     failed = judged.where(F.col("error_code").isNotNull()).join(
         results.where("accepted").select("seq", "company_account_number"), "seq")
-    new_values = F.to_json(F.struct(
-        F.col("company_account_number").alias("batch_company"), F.col("error_code").alias("error_sqlstate"),
-        "error_message", F.parse_json("item_json").alias("item")), {"ignoreNullFields": "false"})
+    new_values = _with_item(F.col("company_account_number").alias("batch_company"),
+                            F.col("error_code").alias("error_sqlstate"), "error_message")
     return failed.select("seq", "item_pos", F.lit("transactions").alias("table_name"),
                          F.lit(None).cast("long").alias("record_id"), F.lit("INSERT").alias("action"),
                          F.lit(None).cast("string").alias("old_values"), new_values.alias("new_values"))
