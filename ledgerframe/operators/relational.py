@@ -108,16 +108,14 @@ def prefix_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     totals = d.groupBy(*keys, "_pb").agg(F.sum(value).alias("_bt"))
     earlier = totals.withColumn("_before", F.sum("_bt").over(
         Window.partitionBy(*keys).orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1))
-    ).select(*keys, "_pb", "_before")
+    ).select(*[F.col(k).alias(f"_e_{k}") for k in keys], F.col("_pb").alias("_eb"), "_before")
     frame_end = 0 if inclusive else -1
     within = F.sum(value).over(Window.partitionBy(*keys, "_pb").orderBy(*order)
                                .rowsBetween(Window.unboundedPreceding, frame_end))
-    d = d.withColumn("_within", within)
-    cond = [d[k].eqNullSafe(earlier[k]) for k in keys] + [d["_pb"] == earlier["_pb"]]
-    j = d.join(earlier, cond, "left")
-    zero = F.lit(0)
-    res = j.withColumn(out, F.coalesce(earlier["_before"], zero) + F.coalesce(F.col("_within"), zero))
-    return res.drop(*[earlier[k] for k in keys]).drop(earlier["_pb"]).drop("_pb", "_before", "_within")
+    same = [F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in keys] + [F.col("_pb").eqNullSafe(F.col("_eb"))]
+    total = F.coalesce("_before", F.lit(0)) + F.coalesce("_within", F.lit(0))
+    return (d.withColumn("_within", within).join(earlier, same, "left").withColumn(out, total)
+            .drop(*[f"_e_{k}" for k in keys], "_eb", "_pb", "_before", "_within"))
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Column, cols: Sequence[str]) -> DataFrame:

@@ -56,8 +56,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, bool) or v is None:
         return v
-    if isinstance(v, (decimal.Decimal, float, int)):
-        return float(v)
+    if isinstance(v, int):
+        return decimal.Decimal(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -68,11 +68,13 @@ def _norm(v):
 
 
 def _sort_key(row):
-    return tuple((0, "") if v is None else (1, round(v, 4) if isinstance(v, float) else str(v)) for v in row)
+    number = (float, decimal.Decimal)
+    return tuple((0, "") if v is None else (1, round(float(v), 4) if isinstance(v, number) else str(v)) for v in row)
 
 
 def _same(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
+    """Decimals and whole numbers must be equal; only where a side is floating point may it be a little off."""
+    if (isinstance(a, float) or isinstance(b, float)) and a is not None and b is not None:
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
