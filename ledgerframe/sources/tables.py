@@ -42,6 +42,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("amount", MONEY), ("currency", _S), ("exchange_rate", RATE),
         ("amount_kzt", MONEY), ("type", _S), ("status", _S),
         ("created_at", _TS), ("completed_at", _TS), ("description", _S)),
+    "ledger_feed": _schema(
+        ("arrival_id", _L), ("arrived_at", _TS),
+        ("txn_id", _L), ("from_account_id", _L), ("to_account_id", _L),
+        ("amount", MONEY), ("currency", _S), ("exchange_rate", RATE),
+        ("amount_kzt", MONEY), ("type", _S), ("status", _S),
+        ("created_at", _TS), ("completed_at", _TS), ("description", _S)),
     "audit_log": _schema(
         ("log_id", _L), ("table_name", _S), ("record_id", _L), ("action", _S),
         ("old_values", _S), ("new_values", _S), ("changed_by", _S),
