@@ -38,8 +38,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the documents and place their tokens in sequences of fixed length."""
-    return packing.packed_documents(docs, "doc_id", "text", bpe.tokenizer_path(), Workspace(spark, "packing"))
+    """Encode the documents and place their tokens in sequences of fixed length.
+
+    The tokens are in ``ids``, so the sequences can be built from the result alone.
+    """
+    space = Workspace(spark, "packing")
+    packed = packing.packed_documents(docs, "doc_id", "text", bpe.tokenizer_path(), space, with_ids=True)
+    return packed.withColumnRenamed("id", "doc_id")
 
 
 def _counted(docs: DataFrame) -> DataFrame:

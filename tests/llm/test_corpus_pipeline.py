@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+from zlib import crc32
+
+import numpy as np
 
 import corpus_pipeline
 from ledgerframe.llm import passages, secrets
@@ -25,4 +28,6 @@ def test_every_stage_works_on_what_is_left(spark, odd_dir):
 
 
 def test_whole_run(spark, sf_small):
-    assert corpus_pipeline.run(spark, sf_small).count() >= 150
+    packed = corpus_pipeline.run(spark, sf_small).collect()
+    assert len({r.doc_id for r in packed}) >= 150
+    assert all(len(r.ids) == r.length and crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in packed)
