@@ -1,10 +1,11 @@
-"""Passages that repeat across or within texts, found with a sparse suffix array.
-
-Only suffixes that start at minimisers are kept: the word positions whose
-n-gram hash is the smallest of some window.  The choice depends on content
-alone, so two copies of a passage keep the same suffixes.  Suffixes that
-share their first words are sorted, each is compared with its neighbours and
-with the earliest of its kind, and matches are extended to both sides.
+"""Passages that repeat across or within texts, found by comparing suffixes.
+
+A passage repeats where a suffix of a text has the same first words as an
+earlier suffix.  Suffixes are compared by a hash of these words, so equal ones
+meet whatever stands around them.  To leave most suffixes out beforehand, each
+has an anchor: the position in it whose n-gram hash is the smallest.  The
+choice depends on content alone, so only suffixes whose anchor begins with
+words that stand at another anchor too can be repeated.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerframe.llm.words import text_blocks, window_hashes, word_hashes
 from ledgerframe.session import Workspace
@@ -22,26 +23,21 @@ MIN_WORDS = 50
 #: Words of the n-grams that choose the positions, and n-grams in a window.
 GRAM = 8
 WINDOW = 30
-#: Suffixes of one kind that are sorted together; a larger kind is split and each part gets the earliest.
-SORTED_TOGETHER = 1000
 _NO_ID = -2**63
 
 
 def _head(min_words: int) -> int:
-    """Words that every kept suffix of a repeated passage has before the passage ends."""
+    """Words that every anchor has before the compared words of its suffix end."""
     return min_words - WINDOW + 1
 
 
-def anchors(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Kept positions of one text's word hashes, and the hash of the first words from there."""
-    heads = window_hashes(words, _head(min_words))
-    grams = window_hashes(words, GRAM)
-    if len(grams) < WINDOW or not len(heads):
-        return np.zeros(0, dtype=np.int64), heads[:0]
-    least = np.lib.stride_tricks.sliding_window_view(grams, WINDOW).argmin(axis=1)
-    at = np.unique(least + np.arange(len(least)))
-    at = at[at < len(heads)]
-    return at, heads[at]
+def anchors(words: np.ndarray, min_words: int) -> np.ndarray:
+    """The anchor of each suffix that has ``min_words`` words or more, as a position in the text."""
+    n = len(words) - min_words + 1
+    if n < 1:
+        return np.zeros(0, dtype=np.int64)
+    grams = np.lib.stride_tricks.sliding_window_view(window_hashes(words, GRAM), WINDOW)
+    return grams[:n].argmin(axis=1) + np.arange(n)
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -54,7 +50,10 @@ def _find_anchors(keyed: DataFrame, min_words: int) -> DataFrame:
         for batch in batches:
             for block in text_blocks(batch.column(2)):
                 words, cuts = word_hashes(block), block.word_bounds
-                found = [anchors(words[a:b], min_words) for a, b in zip(cuts[:-1], cuts[1:])]
+                found = []
+                for a, b in zip(cuts[:-1], cuts[1:]):
+                    at = np.unique(anchors(words[a:b], min_words))
+                    found.append((at, window_hashes(words[a:b], _head(min_words))[at] if len(at) else at.view(np.uint64)))
                 rows = np.repeat(np.arange(block.rows.start, block.rows.stop), [len(at) for at, _ in found])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)),
@@ -65,90 +64,53 @@ def _find_anchors(keyed: DataFrame, min_words: int) -> DataFrame:
     return keyed.mapInArrow(run, "id long, crc long, pos int, key long")
 
 
-def _sides(words: np.ndarray, at: np.ndarray, head: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to WINDOW words after the head and before the suffix, nearest first; 0 past the text."""
-    short = np.maximum((words >> np.uint64(32)).astype(np.uint32), 1)
-    padded = np.concatenate([np.zeros(WINDOW, np.uint32), short, np.zeros(WINDOW, np.uint32)])
-    step = np.arange(WINDOW)
-    return padded[at[:, None] + WINDOW + head + step], padded[at[:, None] + WINDOW - 1 - step]
-
-
-def _with_sides(found: DataFrame, min_words: int) -> DataFrame:
-    """One row per suffix from texts with their lists of positions."""
-    head = _head(min_words)
-
-    def binary(rows: list[np.ndarray]) -> pa.Array:
-        data = np.concatenate(rows).astype(">u4").tobytes()
-        return pa.Array.from_buffers(pa.binary(WINDOW * 4), len(data) // (WINDOW * 4), [None, pa.py_buffer(data)])
-
+def _find_suffixes(found: DataFrame, min_words: int) -> DataFrame:
+    """The suffixes that belong to the listed anchors of each text, with a hash of their first words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column(3)
+            lists = batch.column(3)
             for block in text_blocks(batch.column(2)):
                 words, cuts = word_hashes(block), block.word_bounds
-                lists = at.slice(block.rows.start, len(block.rows))
-                flat = pa.RecordBatch.from_struct_array(lists.flatten())
-                counts = lists.value_lengths().to_numpy()
-                ends = np.cumsum(counts)
-                pos = flat.column("pos").to_numpy()
-                sides = [_sides(words[cuts[i]:cuts[i + 1]], pos[end - n:end], head)
-                         for i, (n, end) in enumerate(zip(counts, ends))]
+                counts, starts, hashes = [], [], []
+                for row, a, b in zip(block.rows, cuts[:-1], cuts[1:]):
+                    listed = np.zeros(b - a, dtype=bool)
+                    listed[lists[row].values.to_numpy()] = True
+                    at = np.flatnonzero(listed[anchors(words[a:b], min_words)])
+                    counts.append(len(at))
+                    starts.append(at)
+                    hashes.append(window_hashes(words[a:b], min_words)[at])
                 rows = pa.array(np.repeat(np.arange(block.rows.start, block.rows.stop), counts))
                 yield pa.RecordBatch.from_arrays(
-                    [flat.column("key"), flat.column("part"), flat.column("lead"),
-                     batch.column(0).take(rows), batch.column(1).take(rows), flat.column("pos"),
-                     binary([s[0] for s in sides]).cast(pa.binary()), binary([s[1] for s in sides]).cast(pa.binary())],
-                    ["key", "part", "lead", "id", "crc", "pos", "after", "before"])
+                    [pa.array(np.concatenate(hashes).view(np.int64)), batch.column(0).take(rows),
+                     batch.column(1).take(rows), pa.array(np.concatenate(starts).astype(np.int32))],
+                    ["words", "id", "crc", "pos"])
 
-    return found.mapInArrow(
-        run, "key long, part int, lead int, id long, crc long, pos int, after binary, before binary")
+    return found.mapInArrow(run, "words long, id long, crc long, pos int")
 
 
-def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Leading equal words of each pair of rows."""
-    return np.logical_and.accumulate((a == b) & (a != 0), axis=1).sum(axis=1)
+def _join_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unite stretches that touch or overlap; rows come sorted by text and start and are equally long.
 
-
-def _compare(head: int, min_words: int):
-    """Compare sorted suffixes with the one before and the leading one of their kind.
-
-    Between batches only the open kind's first row and the last row are kept.
+    Between batches only the last stretch is kept.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = pa.Table.from_batches([batch] if kept is None else [*kept, batch]).combine_chunks()
-            old = 0 if kept is None else 2
-            key, part, ids, crc, pos = (table.column(c).to_numpy() for c in ("key", "part", "id", "crc", "pos"))
-            after, before = (np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=">u4").reshape(-1, WINDOW)
-                             for c in ("after", "before"))
-            n = len(key)
-            opens = np.ones(n, dtype=bool)
-            opens[1:] = (key[1:] != key[:-1]) | (part[1:] != part[:-1])
-            first = np.maximum.accumulate(np.where(opens, np.arange(n), 0))
-            new = np.arange(old, n)
-            a = np.concatenate([new, new])
-            b = np.concatenate([first[new], np.maximum(new - 1, first[new])])
-            a, b = a[a != b], b[a != b]
-            out = []
-            for at in range(0, len(a), 50_000):
-                i, j = a[at:at + 50_000], b[at:at + 50_000]
-                left, right = _shared(before[i], before[j]), _shared(after[i], after[j])
-                later = (ids[i] > ids[j]) | (ids[i] == ids[j]) & ((crc[i] > crc[j]) | (crc[i] == crc[j]) & (pos[i] > pos[j]))
-                same = (ids[i] == ids[j]) & (crc[i] == crc[j]) & (pos[i] == pos[j])
-                one, other = np.where(later, i, j), np.where(later, j, i)
-                good = (left + head + right >= min_words) & ~same
-                one, other, left, right = one[good], other[good], left[good], right[good]
-                out.append((ids[one], crc[one], pos[one] - left, pos[one] + head + right, ids[other]))
-            if out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(c).astype(t)) for c, t in
-                     zip(zip(*out), (np.int64, np.int64, np.int32, np.int32, np.int64))],
-                    ["id", "crc", "start", "end", "source"])
-            kept = [table.slice(int(first[-1]), 1).to_batches()[0], table.slice(n - 1, 1).to_batches()[0]]
-    return run
+    names = ["id", "crc", "start", "end", "source"]
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch.column(c).to_numpy() for c in names]
+        if last is not None:
+            columns = [np.concatenate(c) for c in zip(last, columns)]
+        ids, crc, start, end, source = columns
+        opens = np.ones(len(ids), dtype=bool)
+        opens[1:] = (ids[1:] != ids[:-1]) | (crc[1:] != crc[:-1]) | (start[1:] > end[:-1])
+        first = np.flatnonzero(opens)
+        joined = [ids[first], crc[first], start[first], end[np.append(first[1:], len(ids)) - 1],
+                  np.minimum.reduceat(source, first)]
+        yield pa.RecordBatch.from_arrays([pa.array(c[:-1]) for c in joined], names)
+        last = [c[-1:] for c in joined]
+    if last is not None:
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in last], names)
 
 
 def repeated_passages(docs: DataFrame, id_col: str, text_col: str, space: Workspace,
@@ -161,34 +123,22 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, space: Worksp
     earliest copy has no row.  Rows that repeat id and text count as one text, a null id comes before all
     others, and null, empty and short texts have no stretches.
     """
-    head = _head(min_words)
-    if not 4 <= head or GRAM + WINDOW - 1 > min_words:
+    if not 4 <= _head(min_words) or GRAM + WINDOW - 1 > min_words:
         raise ValueError(f"min_words must be at least {GRAM + WINDOW - 1}")
     keyed = _keyed(docs, id_col, text_col)
     found = _find_anchors(keyed, min_words)
-    # Stored first, so that the join reads plain shuffles and a kind with very many suffixes can be split.
-    kinds = space.store(found.groupBy("key").agg(
-        F.count("*").alias("n"), F.min(F.struct("id", "crc", "pos")).alias("lead")).where("n > 1"))
-    parts = F.ceil(F.col("n") / SORTED_TOGETHER).cast("int")
-    leads = F.struct("id", "crc", "pos") == F.col("lead")
-    repeated = found.join(kinds, "key").select("id", "crc", F.struct(
-        "pos", "key", F.when(leads, -parts).otherwise(F.pmod(F.xxhash64("id", "pos"), parts).cast("int")).alias("part"),
-        F.when(leads, 0).otherwise(1).alias("lead")).alias("at"))
-    lists = space.store(repeated.groupBy("id", "crc").agg(F.collect_set("at").alias("at")))
-    suffixes = _with_sides(keyed.join(lists, ["id", "crc"]).select("id", "crc", "text", "at"), min_words)
-    everywhere = F.explode(F.when(F.col("lead") == 0, F.sequence(F.lit(0), -F.col("part") - 1))
-                           .otherwise(F.array("part")))
-    order = ["key", "part", "lead", "after", "id", "crc", "pos"]
-    spans = (suffixes.withColumn("part", everywhere).repartition("key", "part").sortWithinPartitions(*order)
-             .select(*order, "before")
-             .mapInArrow(_compare(head, min_words), "id long, crc long, start int, end int, source long"))
-    text = Window.partitionBy("id", "crc").orderBy("start", "end")
-    reached = F.max("end").over(text.rowsBetween(Window.unboundedPreceding, -1))
-    merged = (spans.groupBy("id", "crc", "start", "end").agg(F.min("source").alias("source"))
-              .withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
-              .withColumn("island", F.sum("opens").over(text))
-              .groupBy("id", "crc", "island")
-              .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("source").alias("source")))
+    # Stored first, so that the joins read plain shuffles and very common words can be split.
+    kinds = space.store(found.groupBy("key").count().where("count > 1").select("key"))
+    lists = space.store(found.join(kinds, "key").groupBy("id", "crc").agg(F.collect_set("pos").alias("at")))
+    suffixes = _find_suffixes(keyed.join(lists, ["id", "crc"]).select("id", "crc", "text", "at"), min_words)
+    place = F.struct("id", "crc", "pos")
+    earliest = space.store(suffixes.groupBy("words").agg(F.count("*").alias("n"), F.min(place).alias("first"))
+                           .where("n > 1").select("words", "first"))
+    merged = (suffixes.join(earliest, "words").where(place != F.col("first"))
+              .select("id", "crc", F.col("pos").alias("start"), (F.col("pos") + min_words).alias("end"),
+                      F.col("first.id").alias("source"))
+              .repartition("id", "crc").sortWithinPartitions("id", "crc", "start")
+              .mapInArrow(_join_stretches, "id long, crc long, start int, end int, source long"))
     known = [F.when(F.col(c) != _NO_ID, F.col(c)).alias(c) for c in ("id", "source")]
     return merged.select(known[0], "crc", "start", "end", known[1])
 

@@ -41,14 +41,30 @@ def _positions(rows):
     return {(r.id, p) for r in rows for p in range(r.start, r.end)}
 
 
-def test_stretches_equal_all_windows(spark, monkeypatch):
+def test_stretches_equal_all_windows(spark):
     texts = _texts()
     docs = spark.createDataFrame([(i, t, 1) for i, t in texts], "doc_id long, text string, pos int")
-    for together in (1000, 3):
-        monkeypatch.setattr(passages, "SORTED_TOGETHER", together)
-        rows = passages.repeated_passages(docs, "doc_id", "text", Workspace(spark, "test")).collect()
-        assert _positions(rows) == _covered(texts)
-        assert all(r.source <= r.id for r in rows)
+    rows = passages.repeated_passages(docs, "doc_id", "text", Workspace(spark, "test")).collect()
+    assert _positions(rows) == _covered(texts)
+    assert all(r.source <= r.id for r in rows)
+
+
+def test_passages_around_a_common_text_that_is_too_short_itself(spark):
+    rng = random.Random(5)
+    fresh = lambda n: [f"{rng.choice('abcdefgh')}{rng.randrange(10**6)}" for _ in range(n)]
+    texts = []
+    for size in (21, 30, 38, 45, 49):
+        common = fresh(size)
+        for _ in range(250):
+            before = rng.randrange(56 - size)
+            own = fresh(before), fresh(55 - size - before)
+            texts += [" ".join(fresh(9) + own[0] + common + own[1] + fresh(9)) for _ in range(rng.choice((1, 2, 3)))]
+    texts += [" ".join(fresh(20) + common + fresh(20)) for _ in range(1500)]
+    rng.shuffle(texts)
+    texts = list(enumerate(texts))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = passages.repeated_passages(docs, "doc_id", "text", Workspace(spark, "test")).collect()
+    assert _positions(rows) == _covered(texts)
 
 
 def test_removal_keeps_one_copy_of_everything(spark):
