@@ -14,10 +14,10 @@ from ledgerframe.session import Workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any letter; fill in a missing language."""
+    """Drop documents without any letter; fill in a missing language, which stays null if no document names one."""
     model = language.learn(docs, "doc_id", "text", "lang")
-    found = language.identify(docs, "text", model, "_lang", "_score").where(F.col("_lang") != language.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "_lang")).select(docs.columns)
+    found = language.identify(docs.where(F.col("text").rlike(r"\p{L}")), "text", model, "_lang", "_score")
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("_lang", F.lit(language.UNDETERMINED)))).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -27,6 +27,13 @@ def test_every_stage_works_on_what_is_left(spark, odd_dir):
     assert packed.where("piece = 0").count() == counts[-1]
 
 
+def test_documents_stay_if_no_language_is_known(spark, sf_small):
+    rows = [(1, "the river rose", None), (2, "12 %", None), (3, None, None), (4, "река", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = corpus_pipeline.keep_known_languages(spark, docs, sf_small)
+    assert sorted(map(tuple, got.collect())) == [rows[0], rows[3]]
+
+
 def test_whole_run(spark, sf_small):
     packed = corpus_pipeline.run(spark, sf_small).collect()
     assert len({r.doc_id for r in packed}) >= 150
