@@ -36,8 +36,18 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+#: What stands between the lines of a key; line ends may be written as \n.
+_GAP = r"(?:\s|\\[nr]|[\"'])*+"
+#: A private key up to its matching END line.  Without one, up to the end of the header and base64 lines
+#: that follow, of which the last may be short.
+_PRIVATE_KEY = (
+    r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END \1PRIVATE KEY-----"
+    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info): ?[A-Za-z0-9,-]++)*+"
+    rf"(?:(?:{_GAP}[A-Za-z0-9+/]{{16,}}+={{0,2}}+)++"
+    rf"(?:{_GAP}[A-Za-z0-9+/]++(?:={{1,2}}+|(?=[\r\n\\\"']|\z)))?+)?+)")
 RULES = BASE_RULES + (
-    Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("pem", _PRIVATE_KEY, version=2),
     Rule("github", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
 )
 _LEDGER = "blob binary, rules array<string>, spans array<struct<start: int, end: int, rule: string>>"
