@@ -101,10 +101,9 @@ def scan_new_contents(versions: DataFrame, text_col: str, ledger: str, rules: tu
         F.array().cast("array<struct<rule: int, gap: int, size: int, holds: boolean>>")) for i, r in enumerate(rules)])
     each = fresh.select("blob", "rules", F.posexplode_outer(found).alias("at", "m")).select("blob", "rules", "at", "m.*")
     end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("blob", "rule").orderBy("at"))
-    names = F.array(*[F.lit(r.name) for r in rules])
     span = F.when(F.col("holds"), F.struct(
         (F.col("end") - F.col("size")).cast("int").alias("start"), F.col("end").cast("int").alias("end"),
-        F.get(names, F.col("rule")).alias("rule")))
+        F.get(asked, F.col("rule")).alias("rule")))
     (each.withColumn("end", end).groupBy("blob").agg(F.first("rules").alias("rules"), F.collect_list(span).alias("spans"))
      .write.mode("append").parquet(ledger))
 
@@ -118,16 +117,19 @@ def scan_versions(versions: DataFrame, text_col: str, ledger: str, rules: tuple[
     """
     scan_new_contents(versions, text_col, ledger, rules)
     keys = F.array(*[F.lit(r.key) for r in rules])
-    names = F.array(*[F.lit(r.name) for r in rules])
+    names = [r.name for r in rules]
     kept = _read_ledger(versions.sparkSession, ledger).where(F.arrays_overlap("rules", keys) & (F.size("spans") > 0))
-    current = (kept.select("blob", F.explode("spans").alias("s"))
-               .where(F.array_contains(names, F.col("s.rule")))
+    # Older ledger rows name the rule alone; its version is then the one that the row was scanned by.
+    rank = F.coalesce(*[F.when((F.col("s.rule") == r.key) | (F.col("s.rule") == r.name) & F.array_contains("rules", r.key),
+                               F.lit(names.index(r.name))) for r in rules])
+    current = (kept.select("blob", "rules", F.explode("spans").alias("s")).withColumn("rank", rank)
+               .where(F.col("rank").isNotNull())
                .groupBy(F.col("blob").alias("_blob"))
                .agg(F.sort_array(F.collect_set(F.struct(
-                   F.col("s.start"), F.array_position(names, F.col("s.rule")).alias("rank"), F.col("s.end"),
-                   F.col("s.rule")))).alias("_found")))
+                   F.col("s.start"), F.col("rank"), F.col("s.end"),
+                   F.get(F.array(*map(F.lit, names)), F.col("rank")).alias("rule")))).alias("_found")))
     spans = F.transform(F.coalesce("_found", F.array().cast(
-        "array<struct<start: int, rank: bigint, end: int, rule: string>>")),
+        "array<struct<start: int, rank: int, end: int, rule: string>>")),
         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["rule"].alias("rule")))
     return (versions.withColumn("_blob", content(text_col)).join(current, "_blob", "left")
             .withColumn("spans", spans).drop("_blob", "_found"))
