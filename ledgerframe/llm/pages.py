@@ -4,14 +4,14 @@ A page is read as a stream of parser events and split into lines, one for
 each block of text.  Article text has many characters for each tag; menus and link lists
 have few.  The ratios are smoothed with a Gaussian, so short paragraphs share
 their neighbours' level, and split by a threshold into content and the rest.
-The content lines name the part of the page they stand in, and all of that
-part is the main text, except for blocks whose markup says that they are not.
+Every part of the page that has content lines of its own is main text as a
+whole, and so is the article around them, except for blocks whose markup says
+that they are not.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,6 +26,9 @@ BLOCKS = frozenset(
     " ul".split())
 #: Elements that can hold a whole article.
 PARTS = frozenset("article main section div body td form aside".split())
+#: Elements that hold an article and nothing else; what stands in them is whole.
+ARTICLES = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose text is never part of an article.
 OUTSIDE = frozenset(
     "head title nav header footer aside menu form script style noscript template iframe object svg button select textarea"
@@ -53,7 +56,8 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # tag, number of the part, outside the article
         self.parents = [0]
-        self.lines: list[tuple[str, int, int, bool]] = []  # text, tags, part, outside the article
+        self.articles = [0]  # for each part the nearest article or main element around it, or 0
+        self.lines: list[tuple[str, int, int, bool, bool]] = []  # text, tags, part, outside the article, heading
         self._text: list[str] = []
         self._tags = 0
 
@@ -61,7 +65,8 @@ class _Lines(HTMLParser):
         text = " ".join("".join(self._text).split())
         _, part, outside = self.open[-1] if self.open else ("", 0, False)
         if text:
-            self.lines.append((text, self._tags, part, outside))
+            heading = any(tag in HEADINGS for tag, _, _ in self.open[-3:])
+            self.lines.append((text, self._tags, part, outside, heading))
             self._tags = 0
         self._text = []
 
@@ -84,6 +89,7 @@ class _Lines(HTMLParser):
             outside = True
         if tag in PARTS:
             self.parents.append(part)
+            self.articles.append(len(self.parents) - 1 if tag in ARTICLES else self.articles[part])
             part = len(self.parents) - 1
         self.open.append((tag, part, outside))
 
@@ -130,24 +136,35 @@ def main_text(html: str | None) -> str:
     lines = [line for line in parser.lines if not line[3]]
     if not lines:
         return ""
-    ratios = smoothed(np.array([len(text) / max(1, tags) for text, tags, _, _ in lines]))
-    chosen = ratios >= ratios.std() if len(lines) > 1 else np.ones(1, dtype=bool)
-    weight: Counter[int] = Counter()
-    for (text, _, part, _), good in zip(lines, chosen):
-        while good:
-            weight[part] += len(text)
-            if not part:
-                break
-            part = parser.parents[part]
-    # The innermost part that holds most of the content; parts are numbered from outside in.
-    top = max((p for p, n in weight.items() if n > 0.5 * weight[0]), default=0)
-
-    def inside(part: int) -> bool:
-        while part > top:
-            part = parser.parents[part]
-        return part == top
-
-    return "\n".join(text for text, _, part, _ in lines if inside(part))
+    ratios = np.array([len(text) / max(1, tags) for text, tags, *_ in lines])
+    smooth = smoothed(ratios)
+    least = smooth.std() if len(lines) > 1 else 0.0
+    chosen = smooth >= least
+    sizes = np.array([len(text) for text, *_ in lines]) * chosen
+    named = np.array([parser.articles[part] > 0 for _, _, part, *_ in lines])
+    if 2 * sizes[named].sum() > sizes.sum():
+        # The page says where its articles are.
+        chosen &= named
+    content = chosen & (ratios >= least)
+    if not content.any():
+        content = chosen
+    whole = {p for (_, _, part, *_), good in zip(lines, content) if good for p in (part, parser.articles[part] or part)}
+    # Parts are numbered from outside in, so the one around a part is known before it.
+    inside = [0 in whole]
+    for part in range(1, len(parser.parents)):
+        inside.append(part in whole or inside[parser.parents[part]])
+
+    kept, around = [], set()  # around: the parts that hold the next content line
+    for (text, _, part, _, heading), good in zip(reversed(lines), content[::-1]):
+        if good:
+            around = {part}
+            while part:
+                part = parser.parents[part]
+                around.add(part)
+            kept.append(text)
+        elif inside[part] or heading and part in around:
+            kept.append(text)
+    return "\n".join(reversed(kept))
 
 
 def extract_main_text(pages: DataFrame, html_col: str, text_as: str = "text") -> DataFrame:

@@ -28,6 +28,17 @@ def test_article_and_short_paragraphs_are_whole():
     assert main_text(_page(inner)) == want
 
 
+def test_parts_beside_the_largest_one_are_kept():
+    long, short = (SENTENCE * 6).strip(), (SENTENCE * 4).strip()
+    menu = "<div><a href=/a>One</a> <a href=/b>Two</a> <a href=/c>Three</a></div>"
+    for tag in ("article", "main", "div"):
+        page = lambda inner: main_text(_page(f"<{tag}>{inner}</{tag}>", menu))
+        assert page(f"<h1>Title</h1><div><p>{long}</p></div>") == f"Title\n{long}"
+        assert page(f"<section><p>{long}</p></section><section><h2>More</h2><p>{short}</p></section>") == f"{long}\nMore\n{short}"
+    nested = f"<h1>Title</h1><p>By A.</p><div><section><div><p>{long}</p></div></section><div><ul><li>One<li>Two</ul></div></div>"
+    assert main_text(_page(f"<article>{nested}</article>", f"{menu}<div>{SENTENCE}</div>")) == f"Title\nBy A.\n{long}\nOne\nTwo"
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<nav>Home</nav>") == ""
     assert main_text("plain words") == "plain words"
