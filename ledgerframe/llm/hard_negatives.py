@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from ledgerframe.session import Workspace
 
 SHARD_ROWS = 4096
-LEAF_ROWS = 64
+LEAF_ROWS = 512
 FAN_OUT = 16
 _FOUND = "anchor long, positive long, positive_score long, id long, score long"
 
@@ -98,7 +98,7 @@ class CoverTree:
                 break
             if not any(floor <= -high and lowest[node] <= top for floor, (_, top) in zip(floors, windows)):
                 continue
-            start, stop, child, end = self.nodes[node]
+            start, stop, child, end = self.nodes[node].tolist()
             if child:
                 for c in range(child, end):
                     heappush(heap, (-highest[c], c))

@@ -41,7 +41,8 @@ def test_equals_a_search_of_all_rows(spark, monkeypatch):
     assert (want := plain_search(rows, anchors)) and _found(spark, rows, anchors) == want
 
 
-def test_bounds_hold_and_leaves_are_small():
+def test_bounds_hold_and_leaves_are_small(monkeypatch):
+    monkeypatch.setattr(hn, "LEAF_ROWS", 40)
     rng = np.random.default_rng(4)
     vectors = np.array(_made_up(rng, 1500, 5))
     tree = hn.CoverTree.load(hn.CoverTree(np.arange(1500), np.zeros(1500), vectors).dump())
@@ -55,6 +56,11 @@ def test_bounds_hold_and_leaves_are_small():
         if not child:
             leaves.append((start, stop))
             assert stop - start <= hn.LEAF_ROWS or tree.radii[node] == 0
+    for i, query in enumerate(queries):
+        scored = sorted((-int(v @ query), n) for n, v in enumerate(vectors))
+        windows = [(-np.inf, np.inf), (500, 2000), (2000, 500), (-300, -300)]
+        best = tree.search(query, 7, tree.ids % 3 > 0, lowest[i].tolist(), highest[i].tolist(), windows, 4)
+        assert best == [[s for s in scored if s[1] != 7 and s[1] % 3 and a <= -s[0] <= b][:4] for a, b in windows]
     assert sorted(leaves)[0][0] == 0 and all(a[1] == b[0] for a, b in zip(sorted(leaves), sorted(leaves)[1:]))
 
 
