@@ -26,6 +26,9 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerframe",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Streams keep a row per transaction; RocksDB holds them on disk rather than on the heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in extra.items():
         builder = builder.config(key.replace("__", "."), value)
