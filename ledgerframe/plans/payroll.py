@@ -15,15 +15,16 @@ Only P1003 depends on earlier batches, and only through the balance of the
 company account (debits of its own earlier batches, credits when it is the
 recipient of another batch).  Item outcomes are stateless.  Settlement
 therefore uses the same fixed-point rounds as transfers, on one row per
-batch: units are (company account, seq block), each round walks every unit
-in seq order against the previous round's decisions elsewhere, and a round
-that changes nothing is the serial answer.
+batch: units are (company account, seq block), each round walks the units that
+changed decisions can reach, in seq order and against the previous round's
+decisions elsewhere, and a round that changes nothing is the serial answer.
 """
 
 from __future__ import annotations
 
 import decimal
 import os
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,8 +34,9 @@ from pyspark.sql import types as T
 from ledgerframe.functions.scalars import (
     dec, exact_product, is_json, is_twelve_digits, plain_numbers, quoted_numbers)
 from ledgerframe.operators.relational import assign_ids, prefix_sum
+from ledgerframe.operators.rounds import Round, settle_in_rounds
 from ledgerframe.plans.fx import ALLOWED_CURRENCIES, BASE_CURRENCY, accounts_by_number, rate_segments, with_rate
-from ledgerframe.session import checkpoint_dir, checkpointed, work_dir
+from ledgerframe.session import Workspace, checkpoint_dir, checkpointed, work_dir
 from ledgerframe.sources.sinks import path_exists, write_outputs
 from ledgerframe.sources.tables import read_table
 
@@ -277,7 +279,7 @@ def resolve_payroll_items(payroll_requests: DataFrame, holders: DataFrame, accou
 # Ordered settlement
 # --------------------------------------------------------------------------
 
-_WALK_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("accepted", T.BooleanType())])
+_WALK_SCHEMA = "seq long, accepted boolean, error_code string, error_message string"
 
 
 def _walk_sorted(batches):
@@ -303,7 +305,7 @@ def _walk_sorted(batches):
             if ok:
                 new = new + row.self_effect
             out.append(ok)
-        yield pd.DataFrame({"seq": pdf["seq"].values, "accepted": out})
+        yield pd.DataFrame({"seq": pdf["seq"].values, "accepted": out, "error_code": None, "error_message": None})
 
 
 def _effects(cands: DataFrame, paid: DataFrame) -> DataFrame:
@@ -314,10 +316,50 @@ def _effects(cands: DataFrame, paid: DataFrame) -> DataFrame:
     return debit.unionByName(credit)
 
 
+def _walk(eff: DataFrame, rows: DataFrame, units: DataFrame | None) -> DataFrame:
+    """Every unit of ``units`` (all if None) decides its batches again,
+    against the decisions so far on all batches of other units."""
+    todo = rows.withColumnRenamed("accepted", "prev_accepted")
+    acc_eff = eff.join(rows.where("accepted").select("seq"), "seq", "left_semi")
+    if units is not None:
+        todo = todo.join(units, ["company_account_id", "blk"], "left_semi")
+        acc_eff = acc_eff.join(units.select(F.col("company_account_id").alias("acct")), "acct", "left_semi")
+    line = (acc_eff.select("acct", "seq", F.lit(1).alias("kind"), "v")
+            .unionByName(todo.select(F.col("company_account_id").alias("acct"), "seq",
+                                     F.lit(0).alias("kind"), dec("0", 28, 2).alias("v"))))
+    bucket = F.col("seq") - F.pmod(F.col("seq"), F.lit(SEQ_BLOCK))
+    moved = (prefix_sum(line, ["acct"], ["seq", "kind"], "v", bucket, "moved", inclusive=True)
+             .where(F.col("kind") == 0).select("seq", "moved"))
+    state = todo.join(moved, "seq").withColumn("bal_prev", (F.coalesce("opening", dec("0")) + F.col("moved")).cast(TOTAL))
+    return (state.select("seq", "batch_total", "self_effect", "prev_accepted", "bal_prev", "company_account_id", "blk")
+            .repartition("company_account_id", "blk")
+            .sortWithinPartitions("company_account_id", "blk", "seq")
+            .mapInPandas(_walk_sorted, _WALK_SCHEMA))
+
+
+def _reached(eff: DataFrame, rows: DataFrame, changed: DataFrame) -> DataFrame:
+    """Units with a batch whose company account a changed batch of another unit debits or credits earlier."""
+    own = ["company_account_id", "blk"]
+    made = changed.select("seq", F.struct(*own).alias("by"))
+    touched = eff.join(made, "seq").groupBy(F.col("acct").alias("company_account_id"), "by").agg(F.min("seq").alias("since"))
+    return (rows.join(touched, "company_account_id").where((F.col("seq") > F.col("since")) & (F.struct(*own) != F.col("by")))
+            .select(*own).distinct())
+
+
 def settle_payroll(payroll_requests: DataFrame, holders: DataFrame, accounts: DataFrame, fx_rates: DataFrame,
                    seq_block: int = SEQ_BLOCK) -> tuple[DataFrame, DataFrame]:
     """Batch outcomes (seq, accepted, error_code, ...) and judged items of
     the stateless-valid batches, as if batches ran one at a time by seq."""
+    return payroll_rounds(payroll_requests, holders, accounts, fx_rates, seq_block)[:2]
+
+
+def payroll_rounds(payroll_requests: DataFrame, holders: DataFrame, accounts: DataFrame, fx_rates: DataFrame,
+                   seq_block: int = SEQ_BLOCK) -> tuple[DataFrame, DataFrame, list[Round]]:
+    """Batch outcomes, judged items, and the rounds that it took to settle the batches.
+
+    All batches count as accepted at first; each round walks the company
+    accounts that the last round's changes can reach, each in seq order.
+    """
     b, items = batch_items(payroll_requests, accounts, fx_rates)
     pre = checkpointed(batch_prechecks(b, items))
     judged = checkpointed(judge_items(items.join(pre.where(F.col("pre_code").isNull()).select("seq"),
@@ -331,38 +373,20 @@ def settle_payroll(payroll_requests: DataFrame, holders: DataFrame, accounts: Da
                     (F.col("seq") == F.col("_s2")) & (F.col("acct") == F.col("_c")))
            .groupBy(F.col("_s2").alias("_s3")).agg(F.sum("v").alias("self_effect")))
     opening = accounts.select(F.col("account_id").alias("_oa"), F.col("balance").alias("opening"))
-    cands = checkpointed(
+    cands = (
         cands.join(own, F.col("seq") == F.col("_s3"), "left").drop("_s3")
         .join(opening, F.col("company_account_id") == F.col("_oa"), "left").drop("_oa")
         .withColumn("self_effect", F.coalesce("self_effect", dec("0", 28, 2)))
-        .withColumn("prev_accepted", F.lit(False)))
+        .withColumn("blk", F.col("seq") - F.pmod(F.col("seq"), F.lit(seq_block))))
     eff = checkpointed(eff)
-    bucket = F.col("seq") - F.pmod(F.col("seq"), F.lit(seq_block))
-    decided = None
-    while decided is None or changed:
-        acc_eff = eff.join(cands.where("prev_accepted").select("seq"), "seq", "left_semi")
-        line = (acc_eff.select("acct", "seq", F.lit(1).alias("kind"), "v")
-                .unionByName(cands.select(F.col("company_account_id").alias("acct"), "seq",
-                                          F.lit(0).alias("kind"), dec("0", 28, 2).alias("v"))))
-        moved = (prefix_sum(line, ["acct"], ["seq", "kind"], "v", bucket, "moved", inclusive=True)
-                 .where(F.col("kind") == 0).select(F.col("seq").alias("_ms"), "moved"))
-        state = (cands.join(moved, F.col("seq") == F.col("_ms"))
-                 .withColumn("bal_prev", (F.coalesce("opening", dec("0")) + F.col("moved")).cast(TOTAL)))
-        walked = (state.select("seq", "batch_total", "self_effect", "prev_accepted", "bal_prev",
-                               "company_account_id", bucket.alias("blk"))
-                  .repartition("company_account_id", "blk")
-                  .sortWithinPartitions("company_account_id", "blk", "seq")
-                  .mapInPandas(_walk_sorted, _WALK_SCHEMA))
-        nxt = checkpointed(cands.join(walked, "seq").withColumn(
-            "_changed", F.col("prev_accepted") != F.col("accepted")))
-        decided = nxt.select("seq", "accepted")
-        changed = nxt.where("_changed").limit(1).count()
-        cands = nxt.drop("prev_accepted", "_changed").withColumnRenamed("accepted", "prev_accepted")
+    decided, rounds = settle_in_rounds(cands.withColumn("accepted", F.lit(True)), partial(_walk, eff),
+                                       partial(_reached, eff), Workspace(payroll_requests.sparkSession, "settle_payroll"))
+    decided = decided.select("seq", "accepted")
     outcome = (pre.join(decided, "seq", "left")
                .withColumn("accepted", F.coalesce("accepted", F.lit(False)))
                .withColumn("error_code", F.when(F.col("pre_code").isNotNull(), F.col("pre_code"))
                            .when(~F.col("accepted"), F.lit("P1003"))))
-    return outcome, judged
+    return outcome, judged, rounds
 
 
 def _with_item(*fields: str | Column) -> Column:

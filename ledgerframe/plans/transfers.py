@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import decimal
 import os
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,11 +37,12 @@ from pyspark.sql import types as T
 
 from ledgerframe.functions.scalars import MICROS_PER_HOUR, dec, utc_date
 from ledgerframe.operators.relational import assign_ids, prefix_sum
+from ledgerframe.operators.rounds import Round, settle_in_rounds
 from ledgerframe.plans import fx
 from ledgerframe.plans.fx import (
     ALLOWED_CURRENCIES, BASE_CURRENCY, rate_segments, requests_with_accounts,
     with_request_amounts, with_request_rates)
-from ledgerframe.session import checkpointed, work_dir
+from ledgerframe.session import Workspace, checkpointed, work_dir
 from ledgerframe.sources.sinks import path_exists, write_outputs
 from ledgerframe.sources.tables import completed_ledger, read_table
 
@@ -266,51 +268,69 @@ def _walk_sorted(batches):
                             "error_code": out_code, "error_message": out_msg})
 
 
-def _round(cands: DataFrame, opening: DataFrame, seq_block: int) -> DataFrame:
-    """One parallel round: every unit re-walks its requests against the
-    previous round's decisions of all requests with a lower seq."""
-    acc = cands.where("prev_accepted")
-    bucket = (F.col("seq") - F.pmod(F.col("seq"), F.lit(seq_block)))
-    # Balance moves on each sending account from previous-round acceptances.
-    moves = (acc.select(F.col("from_account_id").alias("acct"), "seq", F.lit(1).alias("kind"),
-                        (-F.col("amount_from")).cast(SPEND).alias("v"))
-             .unionByName(acc.select(F.col("to_account_id").alias("acct"), "seq", F.lit(1).alias("kind"),
-                                     F.col("amount_to").cast(SPEND).alias("v")))
-             .unionByName(cands.select(F.col("from_account_id").alias("acct"), "seq",
-                                       F.lit(0).alias("kind"), dec("0", 28, 2).alias("v"))))
-    bal = (prefix_sum(moves, ["acct"], ["seq", "kind"], "v", bucket, "moved", inclusive=True)
-           .where(F.col("kind") == 0).select("seq", "moved"))
-    # KZT spend of the same holder and date from previous-round acceptances.
-    spends = (acc.select("from_holder_id", "day", "seq", F.lit(1).alias("kind"),
-                         F.col("amount_kzt").cast(SPEND).alias("v"))
-              .unionByName(cands.select("from_holder_id", "day", "seq", F.lit(0).alias("kind"),
-                                        dec("0", 28, 2).alias("v"))))
-    sp = (prefix_sum(spends, ["from_holder_id", "day"], ["seq", "kind"], "v", bucket, "spent",
-                     inclusive=True)
+def _walk(opening: DataFrame, rows: DataFrame, units: DataFrame | None) -> DataFrame:
+    """Every unit of ``units`` (all if None) walks its requests again, against
+    the decisions so far on all requests of other units with a lower seq."""
+    acc, todo = rows.where("accepted"), rows.withColumnRenamed("accepted", "prev_accepted")
+    if units is not None:
+        todo = todo.join(units, ["from_holder_id", "blk"], "left_semi")
+    bucket = F.col("seq") - F.pmod(F.col("seq"), F.lit(SEQ_BLOCK))
+    # Balance moves on each sending account from acceptances so far.
+    moves = (acc.select(F.col("from_account_id").alias("acct"), "seq", (-F.col("amount_from")).cast(SPEND).alias("v"))
+             .unionByName(acc.select(F.col("to_account_id").alias("acct"), "seq", F.col("amount_to").cast(SPEND).alias("v"))))
+    # KZT spend of the same holder and date from acceptances so far.
+    spends = acc.select("from_holder_id", "day", "seq", F.col("amount_kzt").cast(SPEND).alias("v"))
+    if units is not None:
+        moves = moves.join(todo.select(F.col("from_account_id").alias("acct")), "acct", "left_semi")
+        spends = spends.join(units, "from_holder_id", "left_semi")
+    asked = [F.lit(0).alias("kind"), dec("0", 28, 2).alias("v")]
+    bal = (prefix_sum(moves.withColumn("kind", F.lit(1)).unionByName(
+        todo.select(F.col("from_account_id").alias("acct"), "seq", *asked)), ["acct"], ["seq", "kind"], "v", bucket,
+        "moved", inclusive=True).where(F.col("kind") == 0).select("seq", "moved"))
+    sp = (prefix_sum(spends.withColumn("kind", F.lit(1)).unionByName(todo.select("from_holder_id", "day", "seq", *asked)),
+                     ["from_holder_id", "day"], ["seq", "kind"], "v", bucket, "spent", inclusive=True)
           .where(F.col("kind") == 0).select("seq", "spent"))
-    state = (cands.join(bal, "seq").join(sp, "seq")
+    state = (todo.join(bal, "seq").join(sp, "seq")
              .join(opening, "from_account_id", "left")
              .withColumn("bal_prev", (F.coalesce("opening", dec("0")) + F.col("moved")).cast(SPEND))
              .withColumn("spend_prev", F.col("spent").cast(SPEND)))
     cols = ["seq", "from_account_id", "to_account_id", "amount", "amount_from", "amount_to",
             "amount_kzt", "daily_limit_kzt", "ledger_spend", "prev_accepted", "bal_prev", "spend_prev"]
     unit = ["from_holder_id", "blk"]
-    walked = (state.select(*cols, "from_holder_id", "day", bucket.alias("blk"))
-              .repartition(*unit).sortWithinPartitions(*unit, "seq")
-              .mapInPandas(_walk_sorted, _WALK_SCHEMA))
-    return walked
+    return (state.select(*cols, "from_holder_id", "day", "blk")
+            .repartition(*unit).sortWithinPartitions(*unit, "seq")
+            .mapInPandas(_walk_sorted, _WALK_SCHEMA))
+
+
+def _reached(rows: DataFrame, changed: DataFrame) -> DataFrame:
+    """Units with a request that a changed one can affect: by a credit to
+    its account, or as an earlier request of the same holder in another unit."""
+    own = ["from_holder_id", "blk"]
+    earlier = lambda *keys: changed.groupBy(*keys, F.struct(*own).alias("by")).agg(F.min("seq").alias("since"))
+    after = (F.col("seq") > F.col("since")) & (F.struct(*own) != F.col("by"))
+    credited = rows.join(earlier(F.col("to_account_id").alias("from_account_id")), "from_account_id").where(after)
+    followed = rows.join(earlier("from_holder_id"), "from_holder_id").where(after)
+    return credited.select(*own).unionByName(followed.select(*own)).distinct()
 
 
 def settle_transfers(requests: DataFrame, accounts: DataFrame, holders: DataFrame,
                      ledger: DataFrame, fx_rates: DataFrame, seq_block: int = SEQ_BLOCK,
                      prior_spend: DataFrame | None = None) -> DataFrame:
-    """Outcome of every request as if processed one at a time in seq order.
+    """Outcome of every request as if processed one at a time in seq order."""
+    return transfer_rounds(requests, accounts, holders, ledger, fx_rates, seq_block, prior_spend)[0]
+
+
+def transfer_rounds(requests: DataFrame, accounts: DataFrame, holders: DataFrame,
+                    ledger: DataFrame, fx_rates: DataFrame, seq_block: int = SEQ_BLOCK,
+                    prior_spend: DataFrame | None = None) -> tuple[DataFrame, list[Round]]:
+    """The outcome of every request, and the rounds that it took to find it.
 
     Requests failing steps 1-6 are decided at once.  The others are split
     into *units* -- (sending holder, seq block): a unit holds every account
     and every day of one holder, so the chain of balances and daily spends
     of a busy holder is walked serially in one pass, and only credits
-    between holders need further rounds.  Each round walks every unit in seq order (rows
+    between holders need further rounds.  All requests count as accepted at first.  Each round walks
+    the units that the last round's changes can reach, in seq order (rows
     sorted by unit and seq inside each partition, walked by an Arrow-batched
     ``mapInPandas`` that holds one unit's state at a time), using the previous round's decisions
     for requests outside the unit; the state a request sees (balance of its
@@ -331,26 +351,20 @@ def settle_transfers(requests: DataFrame, accounts: DataFrame, holders: DataFram
         cands = (cands.join(prior_spend, ["from_holder_id", "day"], "left")
                  .withColumn("ledger_spend", (F.col("ledger_spend") + F.coalesce("prior_spend", dec("0", 28, 2)))
                              .cast(SPEND)).drop("prior_spend"))
-    cands = checkpointed(cands.select("seq", "from_account_id", "to_account_id", "from_holder_id", "day", "amount",
-                         "amount_from", "amount_to", "amount_kzt", "daily_limit_kzt", "ledger_spend",
-                         F.lit(False).alias("prev_accepted")))
+    blk = F.col("seq") - F.pmod(F.col("seq"), F.lit(seq_block))
+    start = cands.select("seq", "from_account_id", "to_account_id", "from_holder_id", "day", "amount",
+                         "amount_from", "amount_to", "amount_kzt", "daily_limit_kzt", "ledger_spend", blk.alias("blk"),
+                         ((F.col("amount") != 0) & (F.col("amount_kzt") != 0)).alias("accepted"))
     opening_all = accounts.select(F.col("account_id").alias("from_account_id"),
                                   F.col("balance").alias("opening"))
-    decided = None
-    while decided is None or changed:
-        walked = _round(cands, opening_all, seq_block)
-        nxt = checkpointed(cands.join(walked, "seq").withColumn(
-            "_changed", F.col("prev_accepted") != F.col("accepted")))
-        decided = nxt.select("seq", "accepted", "error_code", "error_message")
-        changed = nxt.where("_changed").limit(1).count()
-        cands = nxt.drop("prev_accepted", "_changed", "error_code", "error_message").withColumnRenamed(
-            "accepted", "prev_accepted")
+    decided, rounds = settle_in_rounds(start, partial(_walk, opening_all), _reached,
+                                       Workspace(requests.sparkSession, "settle_transfers"))
     out_cols = ["seq", "requested_at", "from_account_number", "to_account_number", "amount", "currency",
                 "description", "from_account_id", "to_account_id", "from_holder_id", "rate_kzt",
                 "amount_from", "amount_to", "amount_kzt"]
     ok_fail = r.where(F.col("error_code").isNull()).select(*out_cols).join(decided, "seq")
     early = failed_now.select(*out_cols, F.lit(False).alias("accepted"), "error_code", "error_message")
-    return ok_fail.unionByName(early)
+    return ok_fail.unionByName(early), rounds
 
 
 def _outcome_columns(settled: DataFrame, last_txn_id: Column) -> DataFrame:
