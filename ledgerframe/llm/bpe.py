@@ -38,9 +38,10 @@ def tokenizer_path() -> str:
 class WordEncoder:
     """Ids of distinct words, and of the pieces that words share."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         from tokenizers import Tokenizer
 
+        self._most = remembered
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -63,7 +64,7 @@ class WordEncoder:
         return _LATIN_PIECES.findall(word.lower())
 
     def _encode_pieces(self, pieces: set[str]) -> None:
-        if len(self._pieces) > REMEMBERED:
+        if len(self._pieces) > self._most:
             self._pieces = {}
         new = [p for p in pieces if p not in self._pieces]
         for at in range(0, len(new), 20_000):
@@ -73,7 +74,7 @@ class WordEncoder:
 
     def encode(self, hashes: list[int], word_at: Callable[[int], str]) -> list[bytes]:
         """The ids of distinct words as 32-bit numbers; ``word_at`` gives the words that are not remembered."""
-        if len(self._words) > REMEMBERED:
+        if len(self._words) > self._most:
             self._words = {}
         known = self._words
         new = [i for i, h in enumerate(hashes) if h not in known]
@@ -89,19 +90,22 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, remembered: int) -> WordEncoder:
     """One encoder per Python worker and vocabulary."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(path)
+    return WordEncoder(path, remembered)
 
 
-def encoded_texts(column: pa.Array, path: str) -> Iterator[np.ndarray]:
-    """The ids of each text of a column, in order; null texts count as empty."""
+def encoded_texts(column: pa.Array, path: str, remembered: int = REMEMBERED) -> Iterator[np.ndarray]:
+    """The ids of each text of a column, in order; null texts count as empty.
+
+    Fewer ``remembered`` words and pieces take less memory and more time.
+    """
     for block in text_blocks(column):
         codes, hashes = pd.factorize(word_hashes(block))  # each word's row in the table of distinct words
         first = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
         data, starts, ends = block.data.tobytes(), block.starts[first].tolist(), block.ends[first].tolist()
-        table = encoder(path).encode(hashes.tolist(), lambda i: data[starts[i]:ends[i]].decode())
+        table = encoder(path, remembered).encode(hashes.tolist(), lambda i: data[starts[i]:ends[i]].decode())
         sizes = np.fromiter(map(len, table), dtype=np.int64, count=len(table)) // 4
         flat = np.frombuffer(b"".join(table), dtype=np.uint32)
         begins = np.cumsum(sizes) - sizes
@@ -144,7 +148,7 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
     """``id`` and ``text`` from ``id`` and ``ids``: each id's piece, joined with one space."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = encoder(path).pieces
+        pieces = encoder(path, REMEMBERED).pieces
         for batch in batches:
             texts = [None if ids is None else " ".join(map(pieces.__getitem__, ids))
                      for ids in batch.column(1).to_pylist()]
@@ -161,7 +165,7 @@ def encoding_digests(docs: DataFrame, id_col: str, text_col: str, path: str) ->
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = np.array(encoder(path).pieces, dtype=object)
+        pieces = np.array(encoder(path, REMEMBERED).pieces, dtype=object)
         numbers = np.array([str(i) for i in range(len(pieces))], dtype=object)
         for batch in batches:
             rows = [(len(ids), sha256(" ".join(numbers[ids]).encode()).hexdigest(),
