@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerframe.llm import bpe, language, packing, passages, secrets, simhash
 from ledgerframe.session import Workspace
 
+#: Words that a worker remembers while encoding; few, as the workers still hold what earlier stages needed.
+REMEMBERED = 50_000
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any letter; fill in a missing language, which stays null if no document names one."""
@@ -43,7 +46,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     The tokens are in ``ids``, so the sequences can be built from the result alone.
     """
     space = Workspace(spark, "packing")
-    packed = packing.packed_documents(docs, "doc_id", "text", bpe.tokenizer_path(), space, with_ids=True)
+    packed = packing.packed_documents(docs, "doc_id", "text", bpe.tokenizer_path(), space, with_ids=True, remembered=REMEMBERED)
     return packed.withColumnRenamed("id", "doc_id")
 
 
