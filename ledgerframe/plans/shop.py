@@ -46,10 +46,10 @@ FROM lineitem l JOIN part p ON p.p_partkey = l.l_partkey
 def payments_from_lines(lineitem: DataFrame) -> DataFrame:
     """One payment per (order, return flag): the cent-rounded line prices summed.
 
-    Each price is made exact decimal first, then rounded half away from zero
-    to cents, so the total does not depend on float summation order.
+    Each price is rounded once, half away from zero to cents, and summed as
+    exact decimal, so the total does not depend on float summation order.
     """
-    cents = round_half_up(F.col("l_extendedprice").cast(T.DecimalType(22, 4)), 2, 20)
+    cents = round_half_up("l_extendedprice", 2, 20)
     return lineitem.groupBy(F.col("l_orderkey").alias("o_orderkey"),
                             F.col("l_returnflag").alias("method")).agg(
         F.sum(cents).cast(PAYMENT).alias("amount"))
@@ -66,7 +66,7 @@ def order_payments(lineitem: DataFrame, orders: DataFrame, customer: DataFrame)
 
 ORDER_PAYMENTS_SQL = """
 WITH pay AS (
-  SELECT l_orderkey AS o_orderkey, l_returnflag AS method, sum(round(l_extendedprice::DECIMAL(22,4), 2)) AS amount
+  SELECT l_orderkey AS o_orderkey, l_returnflag AS method, sum(round(l_extendedprice::DECIMAL(34,14), 2)) AS amount
   FROM lineitem GROUP BY l_orderkey, l_returnflag)
 SELECT p.o_orderkey, p.method, c.c_name, p.amount
 FROM pay p JOIN orders o ON o.o_orderkey = p.o_orderkey JOIN customer c ON c.c_custkey = o.o_custkey
