@@ -10,21 +10,25 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerframe.llm.words import text_blocks, word_hashes
+from ledgerframe.llm.words import distinct_words, text_blocks
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Encoded words, and pieces of words, that a Python worker remembers between blocks; beyond that it starts afresh.
-REMEMBERED = 400_000
+#: Memory for encoded words that a Python worker keeps from one block of texts to the next.
+#: Words that were not met lately go first.
+REMEMBERED_BYTES = 100_000_000
+#: Memory that a remembered word takes besides its letters and ids.
+_ENTRY_BYTES = 180
+#: Words and pieces that are encoded in one go.
+_TOGETHER = 5_000
 #: How the tokenizer cuts a lower-cased word whose characters are all Latin-1.
 _LATIN_PIECES = re.compile(
     "'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^a-zªµºß-öø-ÿ0-9²³¹¼-¾\x85\xa0]+")
@@ -38,16 +42,17 @@ def tokenizer_path() -> str:
 class WordEncoder:
     """Ids of distinct words, and of the pieces that words share."""
 
-    def __init__(self, path: str, remembered: int = REMEMBERED):
+    def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self._most = remembered
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._specials = tuple(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
-        self._words: dict[int, bytes] = {}  # by the word's hash
+        self._words: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
         self._pieces: dict[str, bytes] = {}
+        self._held = 0
         size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         #: The id-to-piece table; decoding joins pieces with one space.
         self.pieces = [self._tokenizer.id_to_token(i) or "" for i in range(size)]
@@ -64,48 +69,48 @@ class WordEncoder:
         return _LATIN_PIECES.findall(word.lower())
 
     def _encode_pieces(self, pieces: set[str]) -> None:
-        if len(self._pieces) > self._most:
-            self._pieces = {}
         new = [p for p in pieces if p not in self._pieces]
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
-            found = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self._pieces.update(zip(part, (array("I", e.ids).tobytes() for e in found)))
-
-    def encode(self, hashes: list[int], word_at: Callable[[int], str]) -> list[bytes]:
-        """The ids of distinct words as 32-bit numbers; ``word_at`` gives the words that are not remembered."""
-        if len(self._words) > self._most:
-            self._words = {}
-        known = self._words
-        new = [i for i, h in enumerate(hashes) if h not in known]
-        words = [word_at(i) for i in new]
-        text = " ".join(words)
-        special = any(s in text for s in self._specials)
-        cut = [self._cut(w, special) for w in words]
+        for at in range(0, len(new), _TOGETHER):
+            part = new[at:at + _TOGETHER]
+            found = [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            self._pieces.update(zip(part, found))
+            self._held += sum(map(len, part)) + sum(map(len, found)) + _ENTRY_BYTES * len(part)
+
+    def _encode_words(self, words: list[bytes]) -> None:
+        texts = [w.decode() for w in words]
+        together = " ".join(texts)
+        special = any(s in together for s in self._specials)
+        cut = [self._cut(t, special) for t in texts]
         self._encode_pieces(set(chain.from_iterable(cut)))
         ids = self._pieces
-        for i, c in zip(new, cut):
-            known[hashes[i]] = ids[c[0]] if len(c) == 1 else b"".join([ids[p] for p in c])
-        return [known[h] for h in hashes]
-
-
-@lru_cache(maxsize=2)
-def encoder(path: str, remembered: int) -> WordEncoder:
-    """One encoder per Python worker and vocabulary."""
+        for word, c in zip(words, cut):
+            self._words[word] = ids[c[0]] if len(c) == 1 else b"".join([ids[p] for p in c])
+        self._held += sum(map(len, words)) + _ENTRY_BYTES * len(words)
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """The ids of distinct words, as 32-bit numbers."""
+        if self._held > REMEMBERED_BYTES // 2:
+            self._older, self._words, self._pieces, self._held = self._words, {}, {}, 0
+        known, older = self._words, self._older
+        known.update((w, older[w]) for w in words if w in older)
+        new = [w for w in words if w not in known]
+        for at in range(0, len(new), _TOGETHER):
+            self._encode_words(new[at:at + _TOGETHER])
+        return [self._words[w] for w in words]
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> WordEncoder:
+    """One encoder per Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(path, remembered)
+    return WordEncoder(path)
 
 
-def encoded_texts(column: pa.Array, path: str, remembered: int = REMEMBERED) -> Iterator[np.ndarray]:
-    """The ids of each text of a column, in order; null texts count as empty.
-
-    Fewer ``remembered`` words and pieces take less memory and more time.
-    """
+def encoded_texts(column: pa.Array, path: str) -> Iterator[np.ndarray]:
+    """The ids of each text of a column, in order; null texts count as empty."""
     for block in text_blocks(column):
-        codes, hashes = pd.factorize(word_hashes(block))  # each word's row in the table of distinct words
-        first = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
-        data, starts, ends = block.data.tobytes(), block.starts[first].tolist(), block.ends[first].tolist()
-        table = encoder(path, remembered).encode(hashes.tolist(), lambda i: data[starts[i]:ends[i]].decode())
+        codes, words = distinct_words(block)
+        table = encoder(path).encode(words)
         sizes = np.fromiter(map(len, table), dtype=np.int64, count=len(table)) // 4
         flat = np.frombuffer(b"".join(table), dtype=np.uint32)
         begins = np.cumsum(sizes) - sizes
@@ -148,7 +153,7 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
     """``id`` and ``text`` from ``id`` and ``ids``: each id's piece, joined with one space."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = encoder(path, REMEMBERED).pieces
+        pieces = encoder(path).pieces
         for batch in batches:
             texts = [None if ids is None else " ".join(map(pieces.__getitem__, ids))
                      for ids in batch.column(1).to_pylist()]
@@ -165,7 +170,7 @@ def encoding_digests(docs: DataFrame, id_col: str, text_col: str, path: str) ->
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = np.array(encoder(path, REMEMBERED).pieces, dtype=object)
+        pieces = np.array(encoder(path).pieces, dtype=object)
         numbers = np.array([str(i) for i in range(len(pieces))], dtype=object)
         for batch in batches:
             rows = [(len(ids), sha256(" ".join(numbers[ids]).encode()).hexdigest(),

@@ -16,11 +16,13 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 UNDETERMINED = "und"
-#: The labelled sample: texts per language, and characters kept of them.
+#: The labelled sample: texts per language, and characters kept of them, an equal share of each.
 SAMPLE_TEXTS = 400
 SAMPLE_CHARS = 40_000
-#: Distinct letters that the automata tell apart; rarer ones are one symbol that fits nothing.
-LETTERS = 94
+#: The commonest letters are one symbol each. Any other letter is written as its number in
+#: symbols for digits, so the tables stay small however many letters a script has.
+COMMON_LETTERS = 62
+DIGITS = 32
 #: Longest stretch that is parsed in one go; longer texts are parsed in stretches of it and summed up.
 STRETCH = 512
 _BLOCK_CHARS = 1_000_000
@@ -91,24 +93,38 @@ class LanguageModel:
 
     def __init__(self, samples: dict[str, list[str]]):
         self.languages = sorted(samples)
-        joined = {lang: np.concatenate([_code_points(t[:SAMPLE_CHARS]) for t in texts] or [np.zeros(0, np.uint32)])
-                  [:SAMPLE_CHARS] for lang, texts in samples.items()}
-        lowered = {lang: _letters()[codes] for lang, codes in joined.items()}
-        seen = np.concatenate([*lowered.values(), np.zeros(0, np.uint32)])
+        joined = {lang: np.concatenate([_code_points(t[:max(1, SAMPLE_CHARS // len(texts))] + " ") for t in texts])
+                  for lang, texts in samples.items()}
+        seen = np.concatenate([*(_letters()[codes] for codes in joined.values()), np.zeros(0, np.uint32)])
         letters, counts = np.unique(seen[seen > 0], return_counts=True)
-        self.letters = letters[np.lexsort((letters, -counts))][:LETTERS]
-        self.alphabet = len(self.letters) + 2
+        self.letters = letters[np.lexsort((letters, -counts))]
+        self.first_digit = 2 + min(len(self.letters), COMMON_LETTERS)
+        rare = len(self.letters) - COMMON_LETTERS
+        self.alphabet = self.first_digit + DIGITS * (rare > 0)
+        self.width = next(w for w in range(1, 6) if DIGITS ** w >= rare)
+        numbers = self.numbers()
         self.tables = {}
         for lang in self.languages:
-            symbols = _single_spaces(self.symbols()[joined[lang]])
-            self.tables[lang] = parsing_table(suffix_automaton(symbols[symbols != _OTHER].tolist(), self.alphabet))
+            self.tables[lang] = parsing_table(suffix_automaton(self.symbols(joined[lang], numbers).tolist(), self.alphabet))
 
-    def symbols(self) -> np.ndarray:
-        """For every code point its symbol: a known letter, another letter, or a space for all else."""
+    def numbers(self) -> np.ndarray:
+        """For every code point the number of its letter from 2, 0 for letters of no sample, or 1 for all else."""
         lower = _letters()
-        ranks = np.zeros(0x110000, dtype=np.uint8)
+        ranks = np.zeros(0x110000, dtype=np.int32)
         ranks[self.letters] = np.arange(2, len(self.letters) + 2)
-        return np.where(lower > 0, ranks[lower], _SPACE).astype(np.uint8)
+        return np.where(lower > 0, ranks[lower], _SPACE).astype(np.int32)
+
+    def symbols(self, codes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """The symbols of a text's code points; runs of spaces are one."""
+        found = _single_spaces(numbers[codes])
+        rare = found >= self.first_digit
+        if rare.any():
+            sizes = np.where(rare, self.width, 1)
+            place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            found = np.repeat(found, sizes)
+            digits = (found - self.first_digit) // DIGITS ** place % DIGITS + self.first_digit
+            found = np.where(found >= self.first_digit, digits, found)
+        return found.astype(np.uint8)
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -186,7 +202,7 @@ def identify(docs: DataFrame, text_col: str, model: LanguageModel, lang_as: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        symbols, tables = known.symbols(), [known.tables[lang] for lang in known.languages]
+        numbers, tables = known.numbers(), [known.tables[lang] for lang in known.languages]
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(text_col))
             langs, scores, texts, size = [], [], [], 0
@@ -205,7 +221,7 @@ def identify(docs: DataFrame, text_col: str, model: LanguageModel, lang_as: str
 
             for value in column:
                 text = value.as_py()
-                texts.append(_single_spaces(symbols[_code_points(text or "")]))
+                texts.append(known.symbols(_code_points(text or ""), numbers))
                 size += len(texts[-1])
                 if size > _BLOCK_CHARS:
                     flush()

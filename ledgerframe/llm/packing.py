@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerframe.llm.bpe import REMEMBERED, encoded_texts, tokenizer_path
+from ledgerframe.llm.bpe import encoded_texts, tokenizer_path
 from ledgerframe.session import Workspace
 
 SEQUENCE_TOKENS = 2048
@@ -64,7 +64,7 @@ class BestFit:
 
 
 def token_pieces(docs: DataFrame, id_col: str, text_col: str, path: str, size: int = SEQUENCE_TOKENS,
-                 with_ids: bool = False, remembered: int = REMEMBERED) -> DataFrame:
+                 with_ids: bool = False) -> DataFrame:
     """The encoded texts, each with an end id, cut into pieces of at most ``size`` tokens.
 
     Only longer texts are cut; their last piece may be shorter.  Returns
@@ -83,7 +83,7 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, path: str, size: i
                 return pa.RecordBatch.from_arrays(
                     arrays + [pa.array(kept, pa.list_(pa.int32()))] * with_ids, fields)
 
-            for row, ids in enumerate(encoded_texts(batch.column(1), path, remembered)):
+            for row, ids in enumerate(encoded_texts(batch.column(1), path)):
                 ids = np.append(ids, END_ID).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), size)):
                     part = ids[start:start + size]
@@ -128,13 +128,20 @@ def pack_pieces(pieces: DataFrame, space: Workspace, size: int = SEQUENCE_TOKENS
 
 
 def packed_documents(docs: DataFrame, id_col: str, text_col: str, path: str, space: Workspace,
-                     with_ids: bool = False, remembered: int = REMEMBERED) -> DataFrame:
-    """Every piece of every text with its place in a training sequence.
+                     with_ids: bool = False) -> DataFrame:
+    """Every piece of every text with its place in a training sequence, and its ids on request.
 
     Null and empty texts are one piece that holds the end id alone.  Rows
     with equal or null ids are packed separately.
     """
-    return pack_pieces(token_pieces(docs, id_col, text_col, path, with_ids=with_ids, remembered=remembered), space)
+    pieces = token_pieces(docs, id_col, text_col, path, with_ids=with_ids)
+    if not with_ids:
+        return pack_pieces(pieces, space)
+    # Only lengths are needed to find places, so the ids wait in storage. The places are stored too:
+    # a task that runs again may pack in another order.
+    stored = space.store(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    places = space.store(pack_pieces(stored.drop("ids"), space))
+    return places.join(stored.select("_row", "ids"), "_row").drop("_row")
 
 
 def run_packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ have few.  The ratios are smoothed with a Gaussian, so short paragraphs share
 their neighbours' level, and split by a threshold into content and the rest.
 Every part of the page that has content lines of its own is main text as a
 whole, and so is the article around them, except for blocks whose markup says
-that they are not.
+that they are not.  Where article or main elements hold text, only they are searched.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ PARTS = frozenset("article main section div body td form aside".split())
 #: Elements that hold an article and nothing else; what stands in them is whole.
 ARTICLES = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold text of their own. In an article their id is a place to link to, named after what the text is about.
+PASSAGES = HEADINGS | frozenset("blockquote dd dt figcaption li p pre table td th".split())
 #: Elements whose text is never part of an article.
 OUTSIDE = frozenset(
     "head title nav header footer aside menu form script style noscript template iframe object svg button select textarea"
@@ -83,7 +85,8 @@ class _Lines(HTMLParser):
             self._close_implied(tag)
         _, part, outside = self.open[-1] if self.open else ("", 0, False)
         if tag not in ("html", "body", "article", "main"):
-            said = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+            named_by = ("class", "role") if tag in PASSAGES and self.articles[part] else ("class", "id", "role")
+            said = " ".join(v for k, v in attrs if k in named_by and v)
             outside = outside or tag in OUTSIDE or not OUTSIDE_WORDS.isdisjoint(_WORD.findall(_OTHER_PART.sub("", said.lower())))
         elif tag in ("article", "main") and any(k in ("class", "id") and v and "comment" in v.lower() for k, v in attrs):
             outside = True
@@ -140,11 +143,10 @@ def main_text(html: str | None) -> str:
     smooth = smoothed(ratios)
     least = smooth.std() if len(lines) > 1 else 0.0
     chosen = smooth >= least
-    sizes = np.array([len(text) for text, *_ in lines]) * chosen
     named = np.array([parser.articles[part] > 0 for _, _, part, *_ in lines])
-    if 2 * sizes[named].sum() > sizes.sum():
-        # The page says where its articles are.
-        chosen &= named
+    if named.any():
+        # The page says where its articles are, however short they are.
+        chosen = chosen & named if (chosen & named).any() else named
     content = chosen & (ratios >= least)
     if not content.any():
         content = chosen

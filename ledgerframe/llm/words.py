@@ -12,11 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
 BLOCK_BYTES = 2_000_000
 _STEP = 0x9E3779B97F4A7C15 | 1
 _UNDO = pow(_STEP, -1, 2**64)
-_BYTE_VALUE = np.random.RandomState(7).randint(1, 2**63, 256, dtype=np.uint64)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -72,12 +72,19 @@ def text_blocks(column: pa.Array) -> Iterator[TextBlock]:
         first = last
 
 
+def distinct_words(block: TextBlock) -> tuple[np.ndarray, list[bytes]]:
+    """For each word its place in the table of the block's distinct words, and that table."""
+    ends = np.concatenate(([0], np.cumsum(block.ends - block.starts)))
+    solid = block.data[~_SPACE[block.data]]  # the words without what stands between them
+    words = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(solid)])
+    table = words.dictionary_encode()
+    return table.indices.to_numpy(), table.dictionary.to_numpy(zero_copy_only=False).tolist()
+
+
 def word_hashes(block: TextBlock) -> np.ndarray:
     """A 64-bit hash of each word's bytes; equal words have equal hashes."""
-    n = len(block.data) + 1
-    sums = np.zeros(n, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUE[block.data] * powers(_STEP, n - 1), out=sums[1:])
-    return mix((sums[block.ends] - sums[block.starts]) * powers(_UNDO, n)[block.starts])
+    places, words = distinct_words(block)
+    return np.fromiter(map(xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))[places]
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -42,6 +42,17 @@ def test_ids_and_decoded_text_equal_the_tokenizer(spark, texts):
         assert digests[i].decoded_sha256 == sha256(back[i].encode()).hexdigest()
 
 
+def test_words_with_regular_letters_are_told_apart(spark):
+    # Thue-Morse order and its opposite: sums of powers of one base modulo 2**64 are equal for both.
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    other = word.translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(1, f"{word} {other}"), (2, other), (3, word)], "doc_id long, text string").coalesce(1)
+    plain = Tokenizer.from_file(bpe.tokenizer_path())
+    for row in bpe.encode(docs, "doc_id", "text", bpe.tokenizer_path()).collect():
+        text = {1: f"{word} {other}", 2: other, 3: word}[row.id]
+        assert row.ids == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_fill_sequences_without_gaps(spark, texts):
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     packed = packing.packed_documents(docs, "doc_id", "text", bpe.tokenizer_path(), Workspace(spark, "t"), True).collect()

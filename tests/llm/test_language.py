@@ -42,6 +42,18 @@ def test_greedy_parse_equals_substring_search():
         assert count == phrases
 
 
+def test_languages_with_many_letters(spark):
+    rng = random.Random(4)
+    scripts = {f"few{k}": [chr(0x430 + 12 * k + i) for i in range(12)] for k in range(2)}
+    scripts |= {f"many{k}": [chr(0x4E00 + 1500 * k + i) for i in range(1500)] for k in range(2)}  # made up for the test
+    words = {name: ["".join(rng.choices(letters, k=3)) for _ in range(600)] for name, letters in scripts.items()}
+    rows = [(i, " ".join(rng.choices(words[name], k=60)), name) for i, name in enumerate(list(scripts) * 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn(docs.where("doc_id < 160"), "doc_id", "text", "lang")
+    got = language.identify(docs.where("doc_id >= 160"), "text", model).collect()
+    assert sum(r.lang == r.lang_pred for r in got) > 0.95 * len(got)
+
+
 def test_odd_texts_and_clashing_columns(spark):
     rows = [(i, " ".join(["the cat and the dog ran to the house"] * 4), "en", 1) for i in range(8)]
     rows += [(i, " ".join(["der hund und die katze gehen in das haus"] * 4), "de", 1) for i in range(8, 16)]

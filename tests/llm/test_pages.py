@@ -39,6 +39,26 @@ def test_parts_beside_the_largest_one_are_kept():
     assert main_text(_page(f"<article>{nested}</article>", f"{menu}<div>{SENTENCE}</div>")) == f"Title\nBy A.\n{long}\nOne\nTwo"
 
 
+def test_short_article_beside_a_longer_box():
+    box = f'<div class="gdpr-box"><p>{SENTENCE * 5}</p></div>'
+    for tag in ("article", "main"):
+        for around in ("", f"<div><p>{SENTENCE}</p></div>", box, box * 4):
+            assert main_text(_page(f"<{tag}><h1>Flood</h1><p>It rained.</p></{tag}>", around)) == "Flood\nIt rained."
+
+
+def test_paragraphs_named_after_their_subject():
+    for word in ("share", "social", "search", "notice", "related", "alert", "promotion", "menu", "comment"):
+        body = f'<h2 id="{word}">Part</h2><p id="{word}-figures">{SENTENCE}</p><p>{SENTENCE * 2}</p>'
+        want = f"Part\n{SENTENCE.strip()}\n{(SENTENCE * 2).strip()}"
+        assert main_text(_page(f'<article>{body}<div id="{word}">Other</div></article>')) == want
+
+
+def test_clashing_column(spark):
+    pages = spark.createDataFrame([(1, "<p>one</p>", 5), (2, None, None)], "text long, html string, html2 int")
+    assert sorted(map(tuple, extract_main_text(pages, "html").collect()), key=str) == [(5, "one"), (None, "")]
+    assert extract_main_text(pages.where("false"), "html").count() == 0
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<nav>Home</nav>") == ""
     assert main_text("plain words") == "plain words"
