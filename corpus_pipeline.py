@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerframe.llm import bpe, language, packing, passages, secrets, simhash
 from ledgerframe.session import Workspace
 
-#: Words that a worker remembers while encoding; few, as the workers still hold what earlier stages needed.
-REMEMBERED = 50_000
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any letter; fill in a missing language, which stays null if no document names one."""
+    """Drop documents without any letter; fill in a missing language.
+
+    It stays null where no known language fits better than another.
+    """
     model = language.learn(docs, "doc_id", "text", "lang")
     found = language.identify(docs.where(F.col("text").rlike(r"\p{L}")), "text", model, "_lang", "_score")
-    return found.withColumn("lang", F.coalesce("lang", F.nullif("_lang", F.lit(language.UNDETERMINED)))).select(docs.columns)
+    return found.withColumn("lang", F.coalesce("lang", F.when(F.col("_score") > 0, F.col("_lang")))).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     The tokens are in ``ids``, so the sequences can be built from the result alone.
     """
     space = Workspace(spark, "packing")
-    packed = packing.packed_documents(docs, "doc_id", "text", bpe.tokenizer_path(), space, with_ids=True, remembered=REMEMBERED)
+    packed = packing.packed_documents(docs, "doc_id", "text", bpe.tokenizer_path(), space, with_ids=True)
     return packed.withColumnRenamed("id", "doc_id")
 
 
