@@ -21,12 +21,13 @@ def json_object_entries(text: Column) -> Column:
 
     Values are text: strings unquoted, numbers and booleans as JSON text,
     objects and arrays as compact JSON in their original key order, JSON
-    null as NULL.  NULL, invalid or non-object text gives NULL; the VARIANT
-    parse decides that first, so text with a repeated key (which the map
-    could not hold) also gives NULL rather than failing the job.
+    null as NULL.  NULL, invalid or non-object text gives NULL.  Of a
+    repeated key the last value counts.
     """
     is_object = F.coalesce(F.schema_of_variant(F.when(is_json(text), F.try_parse_json(text))).startswith("OBJECT"), F.lit(False))
-    entries = F.from_json(quoted_numbers(text), "map<string,string>")
+    backward = F.reverse(F.map_entries(F.from_json(quoted_numbers(text), "map<string,string>")))
+    last = F.filter(backward, lambda e, i: F.array_position(backward["key"], e["key"]) == i + 1)
+    entries = F.map_from_entries(F.reverse(last))
     return F.when(is_object, F.transform_values(entries, lambda _, v: plain_numbers(v)))
 
 

@@ -9,6 +9,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: JSON objects may repeat a key; its last value counts.
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
 def build_session(master: str = "local[*]", app_name: str = "ledgerframe",
                   shuffle_partitions: int = 8, **extra: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
@@ -26,6 +30,7 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerframe",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config(REPEATED_JSON_KEYS, "true")
         # Streams keep a row per transaction; RocksDB holds them on disk rather than on the heap.
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")

@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerframe.session import REPEATED_JSON_KEYS
+
 _L = T.LongType()
 _S = T.StringType()
 _TS = T.TimestampType()
@@ -101,7 +103,11 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table of ``base_dir`` with its declared schema."""
+    """Read one table of ``base_dir`` with its declared schema.
+
+    The session is set to accept JSON objects that repeat a key, as the tables' texts may hold some.
+    """
+    spark.conf.set(REPEATED_JSON_KEYS, "true")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 

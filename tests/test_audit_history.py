@@ -22,6 +22,14 @@ def test_terms_keep_number_text(spark):
         "a": "5000.00", "b": 'say "5.0", 7.0', "c": '{"d":[1.50,-2e3],"e":"3.0"}', "f": None, "g9": "true"}
 
 
+def test_last_value_of_a_repeated_key_counts(spark):
+    log = _log(spark, [(1, 1, "INSERT", '{"a":1,"b":"x","a":2}', 0), (2, 1, "INSERT", "{}", 1), (3, 1, "INSERT", None, 1)])
+    assert {(r.log_id, r.term_key, r.term_value) for r in audit_json_terms(log).collect()} == {(1, "a", "2"), (1, "b", "x")}
+    payments = '[{"iin":"1","iin":"2","amount":5}]'
+    rows = spark.createDataFrame([(1, dt.datetime(2025, 1, 1), "x", payments)], SCHEMAS["payroll_requests"])
+    assert [(r.iin, r.amount_text) for r in payroll_items_flat(rows).collect()] == [("2", "5")]
+
+
 def test_payroll_amounts_keep_their_digits(spark):
     payments = '[{"amount": 9007199254740993.25}, {"amount": 5000.00}, {"amount": "1.005"}, {"amount": 0.00499999999999}, 7.10]'
     rows = spark.createDataFrame([(1, dt.datetime(2025, 1, 1), "x", payments)], SCHEMAS["payroll_requests"])

@@ -28,7 +28,7 @@ def test_product_rounds_once(spark):
 
 
 def test_only_whole_texts_are_json(spark):
-    good = ["{}", "[1]", ' {"a": 5000.00} ', "null", "12", '"x"']
+    good = ["{}", "[1]", ' {"a": 5000.00} ', "null", "12", '"x"', '{"a":1,"a":2}']
     bad = ["", " ", "[1] x", '{"a":1} junk', '1,"b":2', "1,2", "{", '{"a":1}]']
     df = spark.createDataFrame([(t,) for t in good + bad + [None]], "t string").select("t", is_json("t").alias("ok"))
     assert {r.t: r.ok for r in df.collect()} == dict.fromkeys(good, True) | dict.fromkeys(bad, False) | {None: None}
