@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ledgerframe.functions.scalars import MICROS_PER_DAY
+from ledgerframe.functions.scalars import MICROS_PER_DAY, dec
+from ledgerframe.operators.relational import prefix_sum
+from ledgerframe.plans.ledger_reports import LARGE_KZT
 from ledgerframe.session import Workspace
 from ledgerframe.sources.tables import completed_ledger, read_table
 
 RETURN_DAYS = 7
+SPLIT_DAYS = 7
 
 
 def _account_triangles(pairs: DataFrame) -> DataFrame:
@@ -76,3 +79,49 @@ WHERE x.payer <> x.payee AND y.payer <> y.payee AND z.payer <> z.payee
 def run_find_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money that returns to its sender within seven days by way of two other accounts."""
     return find_round_trips(read_table(spark, data_dir, "ledger"), Workspace(spark, "find_round_trips"))
+
+
+def find_split_payments(ledger: DataFrame, space: Workspace, days: int = SPLIT_DAYS, limit: str = LARGE_KZT) -> DataFrame:
+    """Payments of at most ``limit`` to one account that exceed it together with those of the last ``days``.
+
+    A payment raises its account's figures when it arrives and lowers them
+    when it leaves the window, so each window is a running sum over such
+    changes.  A sender counts from a payment until its next one or the end
+    of the window.  Running sums are cut into days, so a busy account is
+    spread over many tasks.
+    """
+    pieces = space.store(completed_ledger(ledger).where(F.col("to_account_id").isNotNull() & (F.col("amount_kzt") <= dec(limit)))
+                         .select("txn_id", "from_account_id", "to_account_id", "created_at", "amount_kzt",
+                                 F.unix_micros("created_at").alias("at")))
+    leaves = F.col("at") + days * MICROS_PER_DAY
+    following = F.lead("at").over(Window.partitionBy("to_account_id", "from_account_id").orderBy("at", "txn_id"))
+    sender = F.col("from_account_id").isNotNull().cast("long")
+    change = lambda at, pieces, senders, kzt: F.struct(
+        at.alias("at"), F.lit(pieces).cast("long").alias("pieces"), senders.alias("senders"), kzt.cast("decimal(28,2)").alias("kzt"))
+    none = F.lit(0).cast("long")
+    changes = pieces.withColumn("_until", F.least(leaves, following)).select("to_account_id", F.inline(F.array(
+        change(F.col("at"), 1, sender, F.col("amount_kzt")),
+        change(leaves, -1, none, -F.col("amount_kzt")),
+        change(F.col("_until"), 0, -sender, dec("0")))))
+    figures = {"pieces": "piece_count", "senders": "sender_count", "kzt": "total_kzt"}
+    moments = space.store(changes.groupBy("to_account_id", "at").agg(*[F.sum(c).alias(c) for c in figures]))
+    for value, out in figures.items():
+        moments = prefix_sum(moments, ["to_account_id"], ["at"], value, F.floor(F.col("at") / MICROS_PER_DAY), out, inclusive=True)
+    return (pieces.join(moments, ["to_account_id", "at"]).where(F.col("total_kzt") > dec(limit))
+            .select("txn_id", "to_account_id", "created_at", "piece_count", "sender_count", F.col("total_kzt").cast("decimal(28,2)")))
+
+
+FIND_SPLIT_PAYMENTS_SQL = """
+WITH p AS (SELECT DISTINCT txn_id, from_account_id, to_account_id, created_at, amount_kzt FROM ledger
+           WHERE status = 'completed' AND to_account_id IS NOT NULL AND amount_kzt <= 5000000)
+SELECT p.txn_id, p.to_account_id, p.created_at, count(*) AS piece_count,
+       count(DISTINCT w.from_account_id) AS sender_count, sum(w.amount_kzt) AS total_kzt
+FROM p JOIN p w ON w.to_account_id = p.to_account_id AND w.created_at <= p.created_at
+               AND w.created_at > p.created_at - INTERVAL 7 DAY
+GROUP BY ALL HAVING sum(w.amount_kzt) > 5000000
+"""
+
+
+def run_find_split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money paid to one account in pieces that together exceed the limit for large transactions."""
+    return find_split_payments(read_table(spark, data_dir, "ledger"), Workspace(spark, "find_split_payments"))
