@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ledgerframe.functions.scalars import MICROS_PER_DAY, dec
-from ledgerframe.operators.relational import prefix_sum
 from ledgerframe.plans.ledger_reports import LARGE_KZT
 from ledgerframe.session import Workspace
 from ledgerframe.sources.tables import completed_ledger, read_table
@@ -81,34 +80,39 @@ def run_find_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_round_trips(read_table(spark, data_dir, "ledger"), Workspace(spark, "find_round_trips"))
 
 
-def find_split_payments(ledger: DataFrame, space: Workspace, days: int = SPLIT_DAYS, limit: str = LARGE_KZT) -> DataFrame:
+def find_split_payments(ledger: DataFrame, space: Workspace | None = None, days: int = SPLIT_DAYS, limit: str = LARGE_KZT) -> DataFrame:
     """Payments of at most ``limit`` to one account that exceed it together with those of the last ``days``.
 
-    A payment raises its account's figures when it arrives and lowers them
-    when it leaves the window, so each window is a running sum over such
-    changes.  A sender counts from a payment until its next one or the end
-    of the window.  Running sums are cut into days, so a busy account is
-    spread over many tasks.
+    Time is cut into periods of ``days``.  A payment raises its account's
+    figures in its own period and lowers them in the next, when it leaves
+    the window, so each period starts with the payments of the one before
+    and needs no others, and a busy account is spread over many tasks.
+    A sender counts from a payment until the window holds none of its own.
+    Nothing is stored on the way; ``space`` is accepted for callers that pass one.
     """
-    pieces = space.store(completed_ledger(ledger).where(F.col("to_account_id").isNotNull() & (F.col("amount_kzt") <= dec(limit)))
-                         .select("txn_id", "from_account_id", "to_account_id", "created_at", "amount_kzt",
-                                 F.unix_micros("created_at").alias("at")))
-    leaves = F.col("at") + days * MICROS_PER_DAY
-    following = F.lead("at").over(Window.partitionBy("to_account_id", "from_account_id").orderBy("at", "txn_id"))
-    sender = F.col("from_account_id").isNotNull().cast("long")
-    change = lambda at, pieces, senders, kzt: F.struct(
-        at.alias("at"), F.lit(pieces).cast("long").alias("pieces"), senders.alias("senders"), kzt.cast("decimal(28,2)").alias("kzt"))
-    none = F.lit(0).cast("long")
-    changes = pieces.withColumn("_until", F.least(leaves, following)).select("to_account_id", F.inline(F.array(
-        change(F.col("at"), 1, sender, F.col("amount_kzt")),
-        change(leaves, -1, none, -F.col("amount_kzt")),
-        change(F.col("_until"), 0, -sender, dec("0")))))
-    figures = {"pieces": "piece_count", "senders": "sender_count", "kzt": "total_kzt"}
-    moments = space.store(changes.groupBy("to_account_id", "at").agg(*[F.sum(c).alias(c) for c in figures]))
-    for value, out in figures.items():
-        moments = prefix_sum(moments, ["to_account_id"], ["at"], value, F.floor(F.col("at") / MICROS_PER_DAY), out, inclusive=True)
-    return (pieces.join(moments, ["to_account_id", "at"]).where(F.col("total_kzt") > dec(limit))
-            .select("txn_id", "to_account_id", "created_at", "piece_count", "sender_count", F.col("total_kzt").cast("decimal(28,2)")))
+    length = days * MICROS_PER_DAY
+    pieces = (completed_ledger(ledger).where(F.col("to_account_id").isNotNull() & (F.col("amount_kzt") <= dec(limit)))
+              .select("txn_id", "from_account_id", "to_account_id", "created_at", "amount_kzt"))
+    at, leaves = F.unix_micros("created_at"), F.col("leaves")
+    moment = at + F.when(leaves, length).otherwise(0)
+    changes = (pieces.withColumn("leaves", F.explode(F.array(F.lit(False), F.lit(True))))
+               .withColumn("period", F.floor(moment / length)).repartition("to_account_id", "period"))
+    of_sender = Window.partitionBy("to_account_id", "period", "from_account_id").orderBy("created_at", "txn_id")
+    changes = changes.withColumns({"_previous": F.lag(at).over(of_sender), "_next": F.lead(at).over(of_sender), "_moment": moment})
+    sender = F.col("from_account_id").isNotNull()
+    comes = sender & ~leaves & F.coalesce(F.col("_previous") <= at - length, F.lit(True))
+    goes = sender & leaves & F.coalesce(F.col("_next") >= at + length, F.lit(True))
+    held = sender & leaves & F.col("_previous").isNull()
+    so_far = Window.partitionBy("to_account_id", "period").orderBy("_moment")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    amount = F.col("amount_kzt")
+    figures = changes.withColumns({
+        "piece_count": F.count_if(leaves).over(whole) + F.sum(F.when(leaves, -1).otherwise(1)).over(so_far),
+        "sender_count": F.count_if(held).over(whole) + F.sum(comes.cast("int") - goes.cast("int")).over(so_far),
+        "total_kzt": (F.sum(F.when(leaves, amount).otherwise(dec("0"))).over(whole)
+                      + F.sum(F.when(leaves, -amount).otherwise(amount)).over(so_far)).cast("decimal(28,2)")})
+    return (figures.where(~leaves & (F.col("total_kzt") > dec(limit)))
+            .select("txn_id", "to_account_id", "created_at", "piece_count", "sender_count", "total_kzt"))
 
 
 FIND_SPLIT_PAYMENTS_SQL = """
@@ -124,4 +128,4 @@ GROUP BY ALL HAVING sum(w.amount_kzt) > 5000000
 
 def run_find_split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money paid to one account in pieces that together exceed the limit for large transactions."""
-    return find_split_payments(read_table(spark, data_dir, "ledger"), Workspace(spark, "find_split_payments"))
+    return find_split_payments(read_table(spark, data_dir, "ledger"))

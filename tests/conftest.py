@@ -103,3 +103,8 @@ def assert_same_rows(got: list[tuple], want: list[tuple]) -> None:
 def assert_matches_sql(df, data_dir: str, sql: str) -> None:
     cols = df.columns
     assert_same_rows(rows_of_spark(df), rows_of_sql(duck(data_dir), sql, cols))
+
+
+def shuffles(df) -> int:
+    """How often the plan of ``df`` moves rows between partitions."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")

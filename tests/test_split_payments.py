@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import assert_matches_sql
+from conftest import assert_matches_sql, shuffles
 from ledgerframe.plans import money_trails as mt
 from ledgerframe.session import Workspace
 
@@ -31,3 +31,8 @@ def test_windows_end_after_seven_days(spark):
     got = {tuple(r)[:1] + tuple(r)[3:] for r in mt.find_split_payments(ledger.union(ledger), Workspace(spark, "test")).collect()}
     # The last two pieces stand at the same instant, when the first has just left: 2,000,000 + 0.01 + 3,000,000.
     assert got == {(3, 3, 1, Decimal("5000000.01")), (4, 4, 2, Decimal("5000000.01")), (5, 4, 2, Decimal("5000000.01"))}
+
+
+def test_payments_are_moved_to_their_account_only_once(spark, sf_small):
+    # The other shuffle finds repeated transactions.
+    assert shuffles(mt.run_find_split_payments(spark, sf_small)) == 2
