@@ -93,29 +93,31 @@ def assign_ids(df: DataFrame, order: str | Sequence[str], last_id: Column | int,
             .drop("_bucket", "_before"))
 
 
-def prefix_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-               bucket: Column, out: str, inclusive: bool = False) -> DataFrame:
+def prefix_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str | Sequence[str],
+               bucket: Column, out: str | Sequence[str], inclusive: bool = False) -> DataFrame:
     """Add ``out`` = sum of ``value`` over earlier rows of the same key.
 
     ``order`` must be a total order within a key and ``bucket`` a coarse,
     monotone function of it (for example the UTC hour of a timestamp).
     Totals per (key, bucket) come from a partial aggregation; the running
     sum inside a bucket is a window over (key, bucket), so no single task
-    ever holds all rows of a hot key.
+    ever holds all rows of a hot key.  What earlier buckets sum to enters
+    each bucket as a row before its first, so the rows are shuffled once.
+    ``value`` and ``out`` may be lists, which are summed together.
     """
     keys = list(keys)
+    values, outs = ([value], [out]) if isinstance(value, str) else (list(value), list(out))
     d = df.withColumn("_pb", bucket)
-    totals = d.groupBy(*keys, "_pb").agg(F.sum(value).alias("_bt"))
-    earlier = totals.withColumn("_before", F.sum("_bt").over(
-        Window.partitionBy(*keys).orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1))
-    ).select(*[F.col(k).alias(f"_e_{k}") for k in keys], F.col("_pb").alias("_eb"), "_before")
-    frame_end = 0 if inclusive else -1
-    within = F.sum(value).over(Window.partitionBy(*keys, "_pb").orderBy(*order)
-                               .rowsBetween(Window.unboundedPreceding, frame_end))
-    same = [F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in keys] + [F.col("_pb").eqNullSafe(F.col("_eb"))]
-    total = F.coalesce("_before", F.lit(0)) + F.coalesce("_within", F.lit(0))
-    return (d.withColumn("_within", within).join(earlier, same, "left").withColumn(out, total)
-            .drop(*[f"_e_{k}" for k in keys], "_eb", "_pb", "_before", "_within"))
+    carried = [f"_carried_{i}" for i in range(len(values))]
+    totals = d.groupBy(*keys, "_pb").agg(*[F.sum(v).alias(c) for v, c in zip(values, carried)])
+    before = Window.partitionBy(*keys).orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (totals.select(*keys, "_pb", *[F.sum(c).over(before).alias(c) for c in carried])
+               .dropna("all", subset=carried))
+    lines = d.withColumn("_own", F.lit(True)).unionByName(earlier.withColumn("_own", F.lit(False)), allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys, "_pb").orderBy("_own", *order).rowsBetween(
+        Window.unboundedPreceding, 0 if inclusive else -1)
+    sums = {o: F.coalesce(F.sum(F.coalesce(c, v)).over(so_far), F.lit(0)) for v, c, o in zip(values, carried, outs)}
+    return lines.withColumns(sums).where("_own").drop("_own", "_pb", *carried)
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Column, cols: Sequence[str]) -> DataFrame:

@@ -44,7 +44,8 @@ SELECT old.*, 'unchanged' FROM old WHERE txn_id NOT IN (SELECT txn_id FROM new)
 def account_statements(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each account's completed movements in its own currency, numbered, with the balance after each.
 
-    Running sums are cut into days, so no task holds all movements of a busy account.
+    Opening balances are summed up like movements, so accounts need no join.
+    Running sums are cut into months, so no task holds all movements of a busy account.
     """
     def side(account: str, other: str, amount: F.Column) -> F.Column:
         return F.struct(F.col(account).alias("account_id"), F.col(other).alias("counterparty_id"),
@@ -56,14 +57,17 @@ def account_statements(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
     sides = F.when(F.col("from_account_id") == F.col("to_account_id"), F.array(to_itself)).otherwise(
         F.array(received, sent))
     moves = (completed_ledger(ledger).select("txn_id", "created_at", "currency", F.explode(sides).alias("side"))
-             .select("txn_id", "created_at", "currency", "side.*", F.lit(1).alias("_one")))
-    lines = moves.join(accounts.select("account_id", "currency", "balance"), ["account_id", "currency"])
-    order = ["created_at", "txn_id"]
-    for value, out in (("_one", "line_no"), ("movement", "_moved")):
-        lines = prefix_sum(lines, ["account_id"], order, value, utc_date("created_at"), out, inclusive=True)
-    return lines.select(
-        "account_id", "txn_id", F.col("line_no").cast("long").alias("line_no"), "created_at", "counterparty_id",
-        "movement", (F.col("balance") + F.col("_moved")).cast(T.DecimalType(28, 2)).alias("balance_after"))
+             .select("txn_id", "created_at", "currency", "side.*", F.lit(1).alias("_line"), F.lit(0).alias("_opened"))
+             .dropna(subset=["account_id", "currency"]))
+    # An opening balance has no time, so it comes before all movements.
+    opening = accounts.select("account_id", "currency", F.col("balance").alias("movement"),
+                              F.lit(0).alias("_line"), F.lit(1).alias("_opened"))
+    lines = prefix_sum(moves.unionByName(opening, allowMissingColumns=True), ["account_id", "currency"], ["created_at", "txn_id"],
+                       ["_line", "movement", "_opened"], F.trunc(utc_date("created_at"), "month"),
+                       ["line_no", "balance_after", "_known"], inclusive=True)
+    return lines.where("_line = 1 AND _known > 0").select(
+        "account_id", "txn_id", "line_no", "created_at", "counterparty_id",
+        "movement", F.col("balance_after").cast(T.DecimalType(28, 2)).alias("balance_after"))
 
 
 ACCOUNT_STATEMENTS_SQL = """

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_matches_sql
+from conftest import assert_matches_sql, shuffles
 from ledgerframe.plans import ledger_history as lh
 from ledgerframe.sources.tables import read_table
 
@@ -18,3 +18,8 @@ def test_merging_the_same_feed_again_changes_nothing(spark, sf_small, tmp_path):
     lh.run_merge_ledger_feed(spark, sf_small, str(tmp_path))
     again = lh.merge_ledger_feed(read_table(spark, str(tmp_path), "ledger"), read_table(spark, sf_small, "ledger_feed"))
     assert {r.change for r in again.select("change").distinct().collect()} == {"unchanged"}
+
+
+def test_movements_are_moved_to_their_account_only_once(spark, sf_small):
+    # Two more shuffles sum up each account's months, and one, used twice, finds repeated transactions.
+    assert shuffles(lh.run_account_statements(spark, sf_small)) == 5
