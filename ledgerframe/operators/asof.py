@@ -9,17 +9,19 @@ Instead the dimension is first reduced to *winner segments*: for each key,
 the time line is cut at every window start and every window end, and each
 elementary piece keeps only its winning row.  Segments do not overlap, so a
 fact matches at most one of them.  Segments are then replicated to every
-UTC day they touch, which turns the lookup into an equi-join on
-``(key, day)`` plus a range test -- a broadcast hash join with a handful of
-candidates per fact and no shuffle of the facts.
+UTC day they touch and listed by day.  Facts meet their day's list in one
+broadcast hash join, without a shuffle, and keep what is valid at their time;
+any number of lookups for different keys then search that short list.
 
-Only use the broadcast form when the dimension is bounded (exchange-rate
-quotes are); ``asof_lookup`` takes ``broadcast=False`` otherwise.
+The lists are broadcast, so only use them when the dimension is bounded in
+keys and changes (exchange-rate quotes are).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,27 +68,19 @@ def by_day(segments: DataFrame) -> DataFrame:
     return segments.withColumn("day_no", F.explode(F.sequence(first, last)))
 
 
-def asof_lookup(facts: DataFrame, day_segments: DataFrame,
-                on: Sequence[tuple[Column, str]], ts: Column,
-                payload: dict[str, str], broadcast: bool = True) -> DataFrame:
-    """Left-join ``facts`` to the segment valid at ``ts``.
+def with_valid_segments(facts: DataFrame, day_segments: DataFrame, ts: Column, out: str) -> DataFrame:
+    """Add ``out``, the list of the segments of all keys that are valid at ``ts``, for ``segment_of``."""
+    listed = day_segments.groupBy(F.col("day_no").alias("_day_no")).agg(
+        F.collect_list(F.struct(*[c for c in day_segments.columns if c != "day_no"])).alias(out))
+    t_us = F.unix_micros(ts)
+    return (facts.join(F.broadcast(listed), F.floor(t_us / MICROS_PER_DAY) == F.col("_day_no"), "left").drop("_day_no")
+            .withColumn(out, F.filter(out, lambda s: (s["seg_start_us"] <= t_us) & (t_us < s["seg_end_us"]))))
+
 
-    ``on`` pairs a fact-side expression with a segment key column;
-    ``payload`` maps segment columns to output names.  Facts with a NULL
-    key or no valid segment get NULL payload.
+def segment_of(segments: Column, on: Sequence[tuple[Column, str]]) -> Column:
+    """The segment of one key in a list of valid segments.
+
+    ``on`` pairs a fact-side expression with a segment key column.  Facts
+    with a NULL key or no valid segment get NULL.
     """
-    seg = day_segments.select(*[F.col(k).alias(f"_k{i}") for i, (_, k) in enumerate(on)],
-                              "day_no", "seg_start_us", "seg_end_us",
-                              *[F.col(c).alias(f"_p_{c}") for c in payload])
-    if broadcast:
-        seg = F.broadcast(seg)
-    t_us = F.unix_micros(ts)
-    cond = [expr == F.col(f"_k{i}") for i, (expr, _) in enumerate(on)]
-    cond += [F.floor(t_us / MICROS_PER_DAY) == F.col("day_no"),
-             F.col("seg_start_us") <= t_us, t_us < F.col("seg_end_us")]
-    joined = facts.join(seg, cond, "left")
-    drop = [f"_k{i}" for i in range(len(on))] + ["day_no", "seg_start_us", "seg_end_us"]
-    out = joined.drop(*drop)
-    for c, name in payload.items():
-        out = out.withColumnRenamed(f"_p_{c}", name)
-    return out
+    return F.get(F.filter(segments, lambda s: reduce(and_, [s[key] == value for value, key in on])), F.lit(0))

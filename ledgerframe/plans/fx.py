@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerframe.functions.scalars import dec, round_half_up
-from ledgerframe.operators.asof import asof_lookup, by_day, winner_segments
+from ledgerframe.operators.asof import by_day, segment_of, winner_segments, with_valid_segments
 from ledgerframe.session import checkpointed
 from ledgerframe.sources.tables import read_table
 
@@ -68,25 +68,30 @@ def rate_segments(fx_rates: DataFrame) -> DataFrame:
     return checkpointed(by_day(segs))
 
 
+def with_rates(df: DataFrame, segments: DataFrame, ts: Column, pairs: dict[str, tuple[Column, Column]],
+               cross_rounded: bool = True, base: str = BASE_CURRENCY) -> DataFrame:
+    """Add a column ``out`` = rate(src, dst, ts) by the rules of this module for each ``out: (src, dst)``."""
+    def quote(a: Column, b: Column) -> Column:
+        return segment_of(F.col("_quotes"), [(a, "from_currency"), (b, "to_currency")])["rate"]
+
+    def rate(src: Column, dst: Column) -> Column:
+        product = quote(src, F.lit(base)) * quote(F.lit(base), dst)
+        if cross_rounded:
+            cross, out_type = round_half_up(product, 8), RATE_TYPE
+        else:
+            cross, out_type = product, FULL_CROSS_TYPE
+        return F.when(src == dst, F.lit(1).cast(out_type)).otherwise(F.coalesce(
+            quote(src, dst).cast(out_type),
+            F.when((src != F.lit(base)) & (dst != F.lit(base)), cross.cast(out_type))))
+
+    return (with_valid_segments(df, segments, ts, "_quotes")
+            .withColumns({out: rate(src, dst) for out, (src, dst) in pairs.items()}).drop("_quotes"))
+
+
 def with_rate(df: DataFrame, segments: DataFrame, src: Column, dst: Column, ts: Column,
               out: str, cross_rounded: bool = True, base: str = BASE_CURRENCY) -> DataFrame:
     """Add column ``out`` = rate(src, dst, ts) by the rules of this module."""
-    tag = out
-    d = asof_lookup(df, segments, [(src, "from_currency"), (dst, "to_currency")], ts,
-                    {"rate": f"_{tag}_direct"})
-    d = asof_lookup(d, segments, [(src, "from_currency"), (F.lit(base), "to_currency")], ts,
-                    {"rate": f"_{tag}_leg1"})
-    d = asof_lookup(d, segments, [(F.lit(base), "from_currency"), (dst, "to_currency")], ts,
-                    {"rate": f"_{tag}_leg2"})
-    product = F.col(f"_{tag}_leg1") * F.col(f"_{tag}_leg2")
-    if cross_rounded:
-        cross, out_type = round_half_up(product, 8), RATE_TYPE
-    else:
-        cross, out_type = product.cast(FULL_CROSS_TYPE), FULL_CROSS_TYPE
-    value = (F.when(src == dst, F.lit(1).cast(out_type))
-             .when(F.col(f"_{tag}_direct").isNotNull(), F.col(f"_{tag}_direct").cast(out_type))
-             .when((src != F.lit(base)) & (dst != F.lit(base)), cross.cast(out_type)))
-    return d.withColumn(out, value).drop(f"_{tag}_direct", f"_{tag}_leg1", f"_{tag}_leg2")
+    return with_rates(df, segments, ts, {out: (src, dst)}, cross_rounded, base)
 
 
 def accounts_by_number(accounts: DataFrame) -> DataFrame:
@@ -125,11 +130,10 @@ def requests_with_accounts(requests: DataFrame, accounts: DataFrame) -> DataFram
 
 def with_request_rates(r: DataFrame, segments: DataFrame) -> DataFrame:
     """Add rate_from, rate_to and rate_kzt at the request time."""
-    cur, t = F.col("currency"), F.col("requested_at")
-    r = with_rate(r, segments, cur, F.col("from_currency"), t, "rate_from")
-    r = with_rate(r, segments, cur, F.col("to_currency"), t, "rate_to")
-    r = with_rate(r, segments, cur, F.lit(BASE_CURRENCY), t, "rate_kzt")
-    return r
+    cur = F.col("currency")
+    return with_rates(r, segments, F.col("requested_at"), {
+        "rate_from": (cur, F.col("from_currency")), "rate_to": (cur, F.col("to_currency")),
+        "rate_kzt": (cur, F.lit(BASE_CURRENCY))})
 
 
 def with_request_amounts(r: DataFrame) -> DataFrame:

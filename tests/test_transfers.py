@@ -89,3 +89,9 @@ def test_settlement_run_resumes_without_reposting(spark, sf_small, tmp_path):
     ids = [r.txn_id for r in posted.select("txn_id").collect()]
     assert len(ids) == len(set(ids)) == outcomes.where("status = 'completed'").count()
     assert audit.count() == outcomes.count() == outcomes.select("seq").distinct().count()
+
+
+def test_all_rates_of_a_request_come_from_one_join(spark, sf_small):
+    requests = spark.range(3).selectExpr("'USD' AS currency", "'EUR' AS from_currency", "'RUB' AS to_currency", "timestamp_seconds(id) AS requested_at")
+    rated = fx.with_request_rates(requests, fx.rate_segments(read_table(spark, sf_small, "fx_rates")))
+    assert rated._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") == 1
