@@ -28,7 +28,6 @@ from __future__ import annotations
 
 import decimal
 import os
-from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -268,9 +267,10 @@ def _walk_sorted(batches):
                             "error_code": out_code, "error_message": out_msg})
 
 
-def _walk(opening: DataFrame, rows: DataFrame, units: DataFrame | None) -> DataFrame:
+def _walk(rows: DataFrame, units: DataFrame | None) -> DataFrame:
     """Every unit of ``units`` (all if None) walks its requests again, against
-    the decisions so far on all requests of other units with a lower seq."""
+    the decisions so far on all requests of other units with a lower seq.
+    Each request brings its account's ``opening`` balance."""
     acc, todo = rows.where("accepted"), rows.withColumnRenamed("accepted", "prev_accepted")
     if units is not None:
         todo = todo.join(units, ["from_holder_id", "blk"], "left_semi")
@@ -291,7 +291,6 @@ def _walk(opening: DataFrame, rows: DataFrame, units: DataFrame | None) -> DataF
                      ["from_holder_id", "day"], ["seq", "kind"], "v", bucket, "spent", inclusive=True)
           .where(F.col("kind") == 0).select("seq", "spent"))
     state = (todo.join(bal, "seq").join(sp, "seq")
-             .join(opening, "from_account_id", "left")
              .withColumn("bal_prev", (F.coalesce("opening", dec("0")) + F.col("moved")).cast(SPEND))
              .withColumn("spend_prev", F.col("spent").cast(SPEND)))
     cols = ["seq", "from_account_id", "to_account_id", "amount", "amount_from", "amount_to",
@@ -354,10 +353,9 @@ def transfer_rounds(requests: DataFrame, accounts: DataFrame, holders: DataFrame
     blk = F.col("seq") - F.pmod(F.col("seq"), F.lit(seq_block))
     start = cands.select("seq", "from_account_id", "to_account_id", "from_holder_id", "day", "amount",
                          "amount_from", "amount_to", "amount_kzt", "daily_limit_kzt", "ledger_spend", blk.alias("blk"),
+                         F.col("from_balance").alias("opening"),
                          ((F.col("amount") != 0) & (F.col("amount_kzt") != 0)).alias("accepted"))
-    opening_all = accounts.select(F.col("account_id").alias("from_account_id"),
-                                  F.col("balance").alias("opening"))
-    decided, rounds = settle_in_rounds(start, partial(_walk, opening_all), _reached,
+    decided, rounds = settle_in_rounds(start, _walk, _reached,
                                        Workspace(requests.sparkSession, "settle_transfers"))
     out_cols = ["seq", "requested_at", "from_account_number", "to_account_number", "amount", "currency",
                 "description", "from_account_id", "to_account_id", "from_holder_id", "rate_kzt",

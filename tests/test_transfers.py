@@ -95,3 +95,12 @@ def test_all_rates_of_a_request_come_from_one_join(spark, sf_small):
     requests = spark.range(3).selectExpr("'USD' AS currency", "'EUR' AS from_currency", "'RUB' AS to_currency", "timestamp_seconds(id) AS requested_at")
     rated = fx.with_request_rates(requests, fx.rate_segments(read_table(spark, sf_small, "fx_rates")))
     assert rated._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") == 1
+
+
+def test_a_round_needs_only_the_requests(spark):
+    """Requests bring their opening balance, so a round doesn't read the accounts again."""
+    rows = spark.sql("""
+        SELECT id AS seq, 1L AS from_account_id, 2L AS to_account_id, 7L AS from_holder_id, DATE '2025-01-01' AS day, 6.00BD AS amount,
+               6.00BD AS amount_from, 6.00BD AS amount_to, 6.00BD AS amount_kzt, 100.00BD AS daily_limit_kzt, 0.00BD AS ledger_spend,
+               0L AS blk, 10.00BD AS opening, true AS accepted FROM range(1, 3)""")
+    assert {(r.seq, r.accepted, r.error_code) for r in tr._walk(rows, None).collect()} == {(1, True, None), (2, False, "P0006")}
