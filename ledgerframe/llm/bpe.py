@@ -10,10 +10,9 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +23,18 @@ from ledgerframe.llm.words import distinct_words, text_blocks
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Memory for encoded words that a Python worker keeps from one block of texts to the next.
 #: Words that were not met lately go first.
-REMEMBERED_BYTES = 100_000_000
+REMEMBERED_BYTES = 150_000_000
 #: Memory that a remembered word takes besides its letters and ids.
 _ENTRY_BYTES = 180
-#: Words and pieces that are encoded in one go.
-_TOGETHER = 5_000
-#: How the tokenizer cuts a lower-cased word whose characters are all Latin-1.
+#: Words that are encoded in one go.
+_TOGETHER = 20_000
+#: Text that shares one table of distinct words. Larger blocks look up fewer words but take more memory.
+_BLOCK_BYTES = 4_000_000
+#: How the tokenizer cuts lower-cased words whose characters are all Latin-1; a line break stays a piece of its own.
 _LATIN_PIECES = re.compile(
-    "'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^a-zªµºß-öø-ÿ0-9²³¹¼-¾\x85\xa0]+")
+    "\n|'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^\na-zªµºß-öø-ÿ0-9²³¹¼-¾\x85\xa0]+")
+#: Stands for a line break among ids.
+_BREAK = np.uint32(2**32 - 1)
 
 
 def tokenizer_path() -> str:
@@ -39,64 +42,74 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def _split(ids: np.ndarray, begins: Iterable[int], ends: Iterable[int]) -> list[bytes]:
+    """The parts of ``ids`` between each begin and end."""
+    data = ids.tobytes()
+    return [data[4 * a:4 * b] for a, b in zip(begins, ends)]
+
+
 class WordEncoder:
-    """Ids of distinct words, and of the pieces that words share."""
+    """Ids of distinct words."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._specials = tuple(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
+        specials = [re.escape(t.content.encode()) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        #: Finds bytes that begin a character beyond Latin-1, and special tokens.
+        self._not_plain = re.compile(b"|".join([b"[\xc4-\xff]", *specials])).search
+        #: The same merges for pieces that are already lower-cased and cut, with white space between them.
+        self._merger = Tokenizer(self._tokenizer.model)
+        self._merger.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self._words: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
-        self._pieces: dict[str, bytes] = {}
         self._held = 0
         size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         #: The id-to-piece table; decoding joins pieces with one space.
         self.pieces = [self._tokenizer.id_to_token(i) or "" for i in range(size)]
-
-    def _cut(self, word: str, special: bool) -> list[str]:
-        """Pieces that the tokenizer encodes one by one; a word it may treat otherwise stays whole."""
-        if not word.isascii():
-            try:
-                word.encode("latin-1")
-            except UnicodeEncodeError:
-                return [word]
-        if special and any(s in word for s in self._specials):
-            return [word]
-        return _LATIN_PIECES.findall(word.lower())
-
-    def _encode_pieces(self, pieces: set[str]) -> None:
-        new = [p for p in pieces if p not in self._pieces]
-        for at in range(0, len(new), _TOGETHER):
-            part = new[at:at + _TOGETHER]
-            found = [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            self._pieces.update(zip(part, found))
-            self._held += sum(map(len, part)) + sum(map(len, found)) + _ENTRY_BYTES * len(part)
+        #: Which ids end a piece.
+        self._closes = np.array([p.endswith(self._tokenizer.model.end_of_word_suffix) for p in self.pieces])
+
+    def _encode_plain(self, words: list[bytes]) -> list[bytes]:
+        """The ids of words whose pieces can be cut here; each distinct piece is encoded once."""
+        cut = _LATIN_PIECES.findall(b"\n".join([*words, b""]).decode().lower())
+        pieces = dict.fromkeys(cut)
+        pieces.pop("\n", None)
+        ids = np.array(self._merger.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = (np.flatnonzero(self._closes[ids]) + 1).tolist()
+        table = dict(zip(pieces, _split(ids, [0, *ends], ends), strict=True))
+        table["\n"] = _BREAK.tobytes()
+        ids = np.frombuffer(b"".join(map(table.__getitem__, cut)), np.uint32)
+        ends = np.flatnonzero(ids == _BREAK)
+        return _split(ids, [0, *(ends + 1).tolist()], ends.tolist())
+
+    def _remember(self, words: Collection[bytes], ids: Iterable[bytes]) -> None:
+        ids = list(ids)
+        self._words.update(zip(words, ids, strict=True))
+        self._held += sum(map(len, words)) + sum(map(len, ids)) + _ENTRY_BYTES * len(ids)
 
     def _encode_words(self, words: list[bytes]) -> None:
-        texts = [w.decode() for w in words]
-        together = " ".join(texts)
-        special = any(s in together for s in self._specials)
-        cut = [self._cut(t, special) for t in texts]
-        self._encode_pieces(set(chain.from_iterable(cut)))
-        ids = self._pieces
-        for word, c in zip(words, cut):
-            self._words[word] = ids[c[0]] if len(c) == 1 else b"".join([ids[p] for p in c])
-        self._held += sum(map(len, words)) + _ENTRY_BYTES * len(words)
+        # The tokenizer may cut or change these in other ways, so it gets them whole.
+        other = set(filter(self._not_plain, words))
+        plain = [w for w in words if w not in other] if other else words
+        self._remember(plain, self._encode_plain(plain))
+        found = self._tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
+        self._remember(other, (array("I", e.ids).tobytes() for e in found))
 
     def encode(self, words: list[bytes]) -> list[bytes]:
         """The ids of distinct words, as 32-bit numbers."""
         if self._held > REMEMBERED_BYTES // 2:
-            self._older, self._words, self._pieces, self._held = self._words, {}, {}, 0
-        known, older = self._words, self._older
-        known.update((w, older[w]) for w in words if w in older)
-        new = [w for w in words if w not in known]
+            self._older, self._words, self._held = self._words, {}, 0
+        new = [w for w in words if w not in self._words]
+        met = [w for w in new if w in self._older]
+        self._remember(met, map(self._older.__getitem__, met))
+        new = [w for w in new if w not in self._words] if met else new
         for at in range(0, len(new), _TOGETHER):
             self._encode_words(new[at:at + _TOGETHER])
-        return [self._words[w] for w in words]
+        return list(map(self._words.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
@@ -108,7 +121,7 @@ def encoder(path: str) -> WordEncoder:
 
 def encoded_texts(column: pa.Array, path: str) -> Iterator[np.ndarray]:
     """The ids of each text of a column, in order; null texts count as empty."""
-    for block in text_blocks(column):
+    for block in text_blocks(column, _BLOCK_BYTES):
         codes, words = distinct_words(block)
         table = encoder(path).encode(words)
         sizes = np.fromiter(map(len, table), dtype=np.int64, count=len(table)) // 4

@@ -1,7 +1,7 @@
 """Word boundaries and word hashes of whole Arrow text columns, vectorised with numpy.
 
 A word is a run of bytes other than ASCII white space.  A column is read in
-blocks of whole texts, so memory stays bounded by ``BLOCK_BYTES`` or by the
+blocks of whole texts, so memory stays bounded by the size of a block or by the
 longest single text.
 """
 
@@ -47,8 +47,8 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def text_blocks(column: pa.Array) -> Iterator[TextBlock]:
-    """Blocks of a string column; null texts count as empty."""
+def text_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[TextBlock]:
+    """Blocks of a string column with about ``size`` bytes each; null texts count as empty."""
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
         return
@@ -57,7 +57,7 @@ def text_blocks(column: pa.Array) -> Iterator[TextBlock]:
              else np.zeros(0, dtype=np.uint8))
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, side="right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1)
         last = min(last, len(column))
         data = whole[offsets[first]:offsets[last]]
         bounds = offsets[first:last + 1] - offsets[first]

@@ -53,6 +53,34 @@ def test_words_with_regular_letters_are_told_apart(spark):
         assert row.ids == plain.encode(text, add_special_tokens=False).ids
 
 
+class Recorded:
+    """A tokenizer that notes how many texts it gets."""
+
+    def __init__(self, tokenizer, given):
+        self._tokenizer, self._given = tokenizer, given
+
+    def __getattr__(self, name):
+        return getattr(self._tokenizer, name)
+
+    def encode_batch_fast(self, texts, **options):
+        self._given.append(len(texts))
+        return self._tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_new_words_are_encoded_together():
+    rng = random.Random(3)
+    words = ["</w>", "a</w>b", "\x1c", "\xa0", "\x85é", "l'été", "Don't", "<|endoftext|>x", "naïve—so", "中文"]
+    words += sorted({"".join(rng.choice("aeinorstÉüß.,'7") for _ in range(rng.randrange(1, 15))) for _ in range(3000)})
+    encoder, given = bpe.WordEncoder(bpe.tokenizer_path()), []
+    for name, value in list(vars(encoder).items()):
+        if isinstance(value, Tokenizer):
+            setattr(encoder, name, Recorded(value, given))
+    plain = Tokenizer.from_file(bpe.tokenizer_path())
+    for word, ids in zip(words, encoder.encode([w.encode() for w in words]), strict=True):
+        assert np.frombuffer(ids, np.uint32).tolist() == plain.encode(word, add_special_tokens=False).ids, repr(word)
+    assert sum(given) < 10
+
+
 def test_pieces_fill_sequences_without_gaps(spark, texts):
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     packed = packing.packed_documents(docs, "doc_id", "text", bpe.tokenizer_path(), Workspace(spark, "t"), True).collect()
